@@ -7,8 +7,10 @@ it needs and returns the result DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.plans import features as feat
+from kestrel.plans import policy_model
 from kestrel.plans import records as rec
 from kestrel.sources.quotes import quote_log_counts as _log_counts
 from kestrel.sources.quotes import valid_quote_rows
@@ -104,3 +106,21 @@ def first_purchase_records(spark: SparkSession, folder: str) -> DataFrame:
 def last_quote_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each test customer's last row in file order."""
     return rec.last_record(_test(spark, folder))
+
+
+def approx_distinct_quote_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct customers among valid training rows."""
+    est = F.approx_count_distinct("customer_id", rsd=0.01)
+    return _train(spark, folder).agg(est.alias("est_customers"))
+
+
+def purchase_policy_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted policy per test customer from a ranker fitted on training histories."""
+    train = _train(spark, folder)
+    model = policy_model.fit(train)
+    return policy_model.predict(model, _test(spark, folder), policy_model.option_domain(train))
+
+
+def purchase_policy_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out exact-match accuracy of the policy model next to the last-quote baseline."""
+    return policy_model.holdout_accuracy(_train(spark, folder))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.render import join_text, text_or_null, tuple_text
 from kestrel.operators import graph as G
+from kestrel.operators import sketches
 from kestrel.sources.ledger import (
     ACCOUNT_ATTRS,
     TRANSFER_COLUMNS,
@@ -237,3 +238,21 @@ def daily_transfer_totals(spark: SparkSession, folder: str) -> DataFrame:
 def transfers_validated(spark: SparkSession, folder: str) -> DataFrame:
     """Valid transfers with a typed value date; see ``ledger.rejected_transfers``."""
     return valid_transfers(_transfers(spark, folder))
+
+
+# ---- approximate summaries ----------------------------------------------------
+
+
+def approx_distinct_counterparties(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sending account: estimated number of distinct receivers (HyperLogLog++)."""
+    return sketches.approx_distinct(_transfers(spark, folder), "src", "dst", "est_receivers")
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sending bank: amount count and approximate median and 90th percentile."""
+    t = _transfers(spark, folder).join(bank_of(_accounts(spark, folder), "src"), "src", "left")
+    out = sketches.approx_quantiles(
+        t.select(F.col("src_bank_code").alias("bank_code"), "amount"), "bank_code", "amount",
+        {"p50": 0.5, "p90": 0.9},
+    )
+    return out.select("bank_code", "amount_count", "p50", "p90")
