@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 
@@ -63,3 +65,11 @@ def assert_same_rows(spark_rows, sql_rows, digits: int = 9, label: str = "") ->
         raise AssertionError(
             f"{label}: {len(a)} vs {len(b)} rows; only in Spark: {only_a}; only in SQL: {only_b}"
         )
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df`` as text."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
