@@ -62,19 +62,22 @@ class WeightedGraph:
     rounds_saved: int = 0
     _tables: list = field(default_factory=list)
 
-    def save(self, df: DataFrame, name: str, key: str | None) -> DataFrame:
+    def save(self, df: DataFrame, name: str, key: str | None, clustered: bool = False) -> DataFrame:
         """Write ``df`` under the checkpoint folder, bucketed on ``key``, and read it back.
 
         The write cuts the lineage (the plan becomes one scan) and survives
         executor loss; bucketing keeps the hash layout on ``key``, so joins on
-        it between such tables need no exchange.
+        it between such tables need no exchange.  ``clustered`` says ``df`` is
+        already hash-partitioned on ``key`` (the output of a join on it), so no
+        extra shuffle is added before the write.
         """
         table = f"kestrel_{name}_{self.run_id}"
         path = f"{checkpoint_root(self.spark)}/kestrel-{self.run_id}/{name}"
         if key is None:
             writer = df.write
         else:
-            writer = df.repartition(self.partitions, key).write.bucketBy(self.partitions, key).sortBy(key)
+            laid = df if clustered else df.repartition(self.partitions, key)
+            writer = laid.write.bucketBy(self.partitions, key).sortBy(key)
         writer = writer.mode("overwrite").option("path", path)
         writer.format("parquet").saveAsTable(table)
         self._tables.append(table)
@@ -119,7 +122,7 @@ def prepare(edges: DataFrame, partitions: int | None = None, hot_threshold: int
         "src", "dst", (F.col("mult") / F.col("out")).alias("w")
     )
     g.normal = g.save(weighted.filter(~is_hot), "edges", "src")
-    g.hot = g.save(weighted.filter(is_hot), "hot_edges", None)
+    g.hot = g.save(weighted.filter(is_hot), "hot_edges", None) if hot_ids else None
     g.hot_ids = hot_ids
 
     senders = out.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
@@ -154,7 +157,7 @@ def _loop(g: WeightedGraph, state: DataFrame, step, rounds: int | None, on_round
     done = 0
     while rounds is None or done < rounds:
         new_state, summary = step(state)
-        state = g.save(new_state, f"round{g.rounds_saved}", "id")
+        state = g.save(new_state, f"round{g.rounds_saved}", "id", clustered=True)
         g.rounds_saved += 1
         info = state.agg(*summary).first()
         done += 1
