@@ -90,6 +90,16 @@ def triplets(g: Graph, attrs: list[str] | None = None) -> DataFrame:
     )
 
 
+def filter_vertices(g: Graph, cond: Column) -> DataFrame:
+    """Vertices matching ``cond`` (for example ``bank_code = '101'``)."""
+    return g.vertices.filter(cond)
+
+
+def filter_edges(g: Graph, cond: Column) -> DataFrame:
+    """Edges matching ``cond`` (for example ``src > dst`` or ``amount >= 200``)."""
+    return g.edges.filter(cond)
+
+
 def map_vertices(g: Graph, **cols: Column) -> Graph:
     """Replace or add vertex attributes; ids and edges do not change."""
     return Graph(g.vertices.withColumns(cols), g.edges)

@@ -54,8 +54,8 @@ def accounts_resolved(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accounts_at_bank(spark: SparkSession, folder: str, bank: str = HEADLINE_BANK) -> DataFrame:
-    resolved = resolve_accounts(_accounts(spark, folder))
-    return resolved.filter(F.col("bank_code") == F.lit(bank)).select("id", "branch_no", "cif_no", "name")
+    g = G.Graph(resolve_accounts(_accounts(spark, folder)), _transfers(spark, folder))
+    return G.filter_vertices(g, F.col("bank_code") == F.lit(bank)).select("id", "branch_no", "cif_no", "name")
 
 
 def accounts_scaled_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,11 +76,14 @@ def transfer_graph_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transfers_src_above_dst(spark: SparkSession, folder: str) -> DataFrame:
-    return _transfers(spark, folder).filter(F.col("src") > F.col("dst"))
+    g = G.Graph(None, _transfers(spark, folder))
+    return G.filter_edges(g, F.col("src") > F.col("dst"))
 
 
 def large_transfers(spark: SparkSession, folder: str, threshold: int = LARGE_AMOUNT) -> DataFrame:
-    return _transfers(spark, folder).filter(F.col("amount") >= F.lit(threshold))
+    """Transfers of at least ``threshold`` yen (inclusive); null amounts never qualify."""
+    g = G.Graph(None, _transfers(spark, folder))
+    return G.filter_edges(g, F.col("amount") >= F.lit(threshold))
 
 
 def transfer_in_degrees(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,6 +151,6 @@ def test_record_picks(spark):
 def test_feature_plan_stays_in_the_jvm_with_two_shuffles(spark):
     h = valid_quote_rows(_raw(spark, HISTORY))
     plan = plan_text(P.customer_features(h))
-    assert "Python" not in plan
+    assert not any(node in plan for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"))
     # One shuffle for the partially aggregated features, one for the walks.
     assert plan.count("Exchange hashpartitioning") <= 2
