@@ -2,8 +2,8 @@
 
 The plan has two branches over the valid rows, both keyed on ``customer_id``:
 a hash aggregate of every order-free feature, partially aggregated before
-its shuffle, and a narrow window branch for the two step walks.  They meet
-in a join that needs no further exchange.  Catalyst prunes whatever a caller
+its shuffle, and a narrow window branch for the two step walks (customers too big for
+one task take a chunked route there).  They meet in a join on the key.  Catalyst prunes whatever a caller
 does not select, so the same builders also serve the per-feature queries.
 
 Train features leak the label on purpose, as the feature file has always
@@ -26,11 +26,10 @@ from kestrel.operators.customer import (
     latest_values,
     purchase_outcome,
     quote_count,
-    step_walks,
     value_at_extremes,
     with_codes,
-    with_step_walk_columns,
 )
+from kestrel.operators.walks import customer_walks
 
 #: Column order of the feature table and the feature file.
 FEATURE_COLUMNS = (
@@ -48,7 +47,7 @@ MODES = ("train", "test")
 
 
 def customer_features(h: DataFrame, mode: str = "train", step_order: str = "string",
-                      strict: bool = False) -> DataFrame:
+                      strict: bool = False, hot_threshold: int | None = None) -> DataFrame:
     """The 39-column feature table of typed valid quote rows ``h``.
 
     ``mode='train'`` takes labels (``last_policy``, ``fin_cost``) from the first
@@ -73,7 +72,8 @@ def customer_features(h: DataFrame, mode: str = "train", step_order: str = "stri
     # narrow columns of the two step walks are shuffled row by row.  Both
     # sides come out hash-partitioned on the key, so the join adds no exchange.
     summary = with_codes(h).groupBy(KEY).agg(*aggs)
-    features = summary.join(customer_step_walks(h, step_order=step_order), KEY)
+    walks = customer_step_walks(h, step_order=step_order, hot_threshold=hot_threshold)
+    features = summary.join(walks, KEY)
     if mode == "test":
         features = features.select(
             "*",
@@ -143,11 +143,14 @@ def customer_constancy_flags(h: DataFrame) -> DataFrame:
     return h.groupBy(KEY).agg(*constancy_flags())
 
 
-def customer_step_walks(h: DataFrame, step_order: str = "string") -> DataFrame:
-    """``how_long`` and ``how_prev_policy`` per customer (see ``step_walks``)."""
+def customer_step_walks(h: DataFrame, step_order: str = "string", hot_threshold: int | None = None) -> DataFrame:
+    """``how_long`` and ``how_prev_policy`` per customer (see ``step_walks``).
+
+    Customers with more rows than an average partition take the chunked,
+    skew-safe route of ``kestrel.operators.walks``.
+    """
     narrow = with_codes(h).select(KEY, "line_no", "shopping_pt", "record_type", "day", "policy", "minute_of_day")
-    rows = with_step_walk_columns(narrow, step_order=step_order)
-    return rows.groupBy(KEY).agg(*step_walks())
+    return customer_walks(narrow, step_order=step_order, hot_threshold=hot_threshold)
 
 
 def quote_row_codes(h: DataFrame) -> DataFrame:

@@ -154,3 +154,14 @@ def test_feature_plan_stays_in_the_jvm_with_two_shuffles(spark):
     assert not any(node in plan for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"))
     # One shuffle for the partially aggregated features, one for the walks.
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+def test_walks_of_huge_customers_take_the_chunked_route(spark):
+    h = valid_quote_rows(_raw(spark, HISTORY))
+    for order in ("string", "numeric"):
+        window = sorted(tuple(r) for r in P.customer_step_walks(h, order).collect())
+        chunked = sorted(tuple(r) for r in P.customer_step_walks(h, order, hot_threshold=0).collect())
+        assert chunked == window
+    f = {r["customer_id"]: r for r in P.customer_features(h, hot_threshold=1).collect()}
+    assert (f["c1"]["how_long"], f["c1"]["how_prev_policy"]) == (1175, 2)
+    assert (f["c3"]["how_long"], f["c3"]["how_prev_policy"]) == (1813, 10)
