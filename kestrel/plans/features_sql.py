@@ -176,3 +176,56 @@ SELECT customer_id, line_no, {_LOG_COLUMNS} FROM (
   FROM typed
 ) WHERE rn = 1
 """
+
+_ATTRS = ("state", "location", "group_size", "homeowner", "car_age", "car_value", "risk_factor",
+          "age_oldest", "age_youngest", "married_couple", "c_previous", "duration_previous")
+
+
+def _features(typed_rows: str, mode: str) -> str:
+    labels = (
+        """first(policy ORDER BY line_no) FILTER (WHERE record_type = '1') AS last_policy,
+       first(cost ORDER BY line_no) FILTER (WHERE record_type = '1') AS fin_cost"""
+        if mode == "train" else "'' AS last_policy, 0 AS fin_cost"
+    )
+    latest = ",\n       ".join(f"first({c} ORDER BY line_no DESC) AS {c}" for c in ("day",) + _ATTRS)
+    flags = ",\n       ".join(_ONE_VALUE.format(c=c) for c in _ATTRS)
+    how_prev = "hp.how_prev_policy" if mode == "train" else "0 AS how_prev_policy"
+    return typed_rows + _HOW_LONG.format(step="shopping_pt") + f""",
+agg AS (
+SELECT customer_id,
+       {latest},
+       {flags},
+       CAST(count(*) FILTER (WHERE record_type = '0') AS INTEGER) AS quote_count,
+       min(cost) FILTER (WHERE record_type = '0') AS min_cost,
+       CAST(trunc(sum(cost) FILTER (WHERE record_type = '0')
+                  / count(*) FILTER (WHERE record_type = '0')) AS INTEGER) AS mean_cost,
+       max(cost) FILTER (WHERE record_type = '0') AS max_cost,
+       first(policy ORDER BY cost, line_no) AS min_cost_policy,
+       first(policy ORDER BY cost DESC, line_no) AS max_cost_policy,
+       first(policy ORDER BY line_no DESC) AS eve_policy,
+       first(policy ORDER BY line_no) FILTER (WHERE shopping_pt = '1') AS first_policy,
+       {labels},
+       CAST(count(DISTINCT day) FILTER (WHERE record_type = '0') AS INTEGER) AS days_count
+FROM typed GROUP BY customer_id
+)
+SELECT agg.customer_id, agg.day, {", ".join("agg." + c for c in _ATTRS)},
+       {", ".join("agg.is_single_" + c for c in _ATTRS)},
+       agg.quote_count, agg.min_cost, agg.mean_cost, agg.max_cost,
+       agg.min_cost_policy, agg.max_cost_policy, agg.eve_policy, agg.first_policy, agg.last_policy,
+       agg.days_count, hl.how_long, {how_prev}, agg.fin_cost
+FROM agg JOIN hl USING (customer_id) JOIN hp USING (customer_id)
+"""
+
+
+CUSTOMER_FEATURES_TRAIN_SQL = _features(_TRAIN, "train")
+
+CUSTOMER_FEATURES_TEST_SQL = _features(_TEST, "test")
+
+_POLICY_FIELDS = ("min_cost_policy", "max_cost_policy", "eve_policy", "first_policy", "last_policy")
+
+FEATURE_FILE_LINES_SQL = "WITH f AS (" + CUSTOMER_FEATURES_TRAIN_SQL + ") SELECT concat_ws(',', " + ", ".join(
+    (f"'p' || coalesce({c}, '')" if c in _POLICY_FIELDS else f"coalesce(CAST({c} AS VARCHAR), '')")
+    for c in ("customer_id", "day") + _ATTRS + tuple("is_single_" + a for a in _ATTRS)
+    + ("quote_count", "min_cost", "mean_cost", "max_cost") + _POLICY_FIELDS
+    + ("days_count", "how_long", "how_prev_policy", "fin_cost")
+) + ") AS line FROM f"

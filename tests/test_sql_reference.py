@@ -22,6 +22,9 @@ from kestrel.streaming import jobs_sql as SQ
 
 BATCH = [
     (QJ.quote_rows_validated, FS.QUOTE_ROWS_VALIDATED_SQL),
+    (QJ.customer_features_train, FS.CUSTOMER_FEATURES_TRAIN_SQL),
+    (QJ.customer_features_test, FS.CUSTOMER_FEATURES_TEST_SQL),
+    (QJ.feature_file_lines, FS.FEATURE_FILE_LINES_SQL),
     (QJ.quote_log_counts, FS.QUOTE_LOG_COUNTS_SQL),
     (QJ.quote_row_codes, FS.QUOTE_ROW_CODES_SQL),
     (QJ.customer_quote_cost_stats, FS.CUSTOMER_QUOTE_COST_STATS_SQL),
