@@ -35,7 +35,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import vertex_ids
@@ -151,15 +151,17 @@ def _incoming(g: WeightedGraph, senders: DataFrame) -> DataFrame:
 def _loop(g: WeightedGraph, state: DataFrame, step, rounds: int | None, on_round=None) -> DataFrame:
     """Run ``step(state) -> (new_state, summary aggregates)`` for ``rounds`` rounds.
 
-    Every round saves the new state as a bucketed table and reads a one-row
-    summary of it; the loop ends early when the summary's ``received`` is 0.
+    Every round saves the new state as a bucketed table; the one-row summary
+    is observed while that write runs (no second pass).  The loop ends early
+    when the summary's ``received`` is 0.
     """
     done = 0
     while rounds is None or done < rounds:
         new_state, summary = step(state)
-        state = g.save(new_state, f"round{g.rounds_saved}", "id", clustered=True)
+        seen = Observation(f"kestrel_round_{g.run_id}_{g.rounds_saved}")
+        state = g.save(new_state.observe(seen, *summary), f"round{g.rounds_saved}", "id", clustered=True)
         g.rounds_saved += 1
-        info = state.agg(*summary).first()
+        info = seen.get
         done += 1
         if on_round is not None:
             on_round(info)
@@ -243,7 +245,7 @@ def pagerank_redistributed(edges: DataFrame, steps: int = STEPS, damping: float
             F.when(m > 0, F.lit((1.0 - damping) / n) + F.lit(damping) * m).otherwise(F.col("rank")).alias("rank"),
         )
         return new, [
-            F.lit(1).alias("received"),
+            F.count(F.lit(1)).alias("received"),
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling_rank"),
         ]
 
