@@ -94,24 +94,26 @@ class WeightedGraph:
 
 
 def prepare(edges: DataFrame, partitions: int | None = None, hot_threshold: int | None = None,
-            vertices: DataFrame | None = None) -> WeightedGraph:
+            vertices: DataFrame | None = None, rows_per_partition: int = 2_000_000) -> WeightedGraph:
     """Collapse, weight, split and materialise the edges; seed the vertex table.
 
     Vertices are the edge endpoints plus the ``id`` column of ``vertices``
-    (isolated vertices keep their starting rank).
-
-    ``hot_threshold``: a source with more distinct targets than this is hot;
-    by default the number of distinct weighted edges per partition.
+    (isolated vertices keep their starting rank).  ``partitions`` is the
+    bucket count of the loop's tables; by default it grows with the number
+    of weighted edges (about ``rows_per_partition`` each) up to the session's
+    shuffle partitions.  ``hot_threshold``: a source with more distinct
+    targets than this is hot; by default the weighted edges per partition.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    g = WeightedGraph(spark, p, 0, 0, None, None, [], None)
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select("src", "dst")
     pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     out = pairs.groupBy("src").agg(F.sum("mult").alias("out"), F.count(F.lit(1)).alias("targets"))
-    out = g.save(out, "out_degrees", "src")
     totals = out.agg(F.sum("out").alias("edges"), F.sum("targets").alias("pairs")).first()
+    p = partitions or max(1, min(cap, -(-(totals["pairs"] or 0) // rows_per_partition)))
+    g = WeightedGraph(spark, p, 0, 0, None, None, [], None)
+    out = g.save(out, "out_degrees", "src")
     threshold = hot_threshold if hot_threshold is not None else max((totals["pairs"] or 0) // p, 1)
     # Fewer than p sources can each have more than pairs / p targets, so the
     # hot list is bounded by the partition count.
