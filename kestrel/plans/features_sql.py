@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quote-log queries.
+"""Equivalent SQL (DuckDB dialect) for the quote-log queries.
 
 Each constant states, over a table view named as the input, what the
 matching DataFrame job returns.  Tests run them with DuckDB and compare.

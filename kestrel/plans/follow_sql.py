@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the follower-graph and link-graph jobs."""
+"""Equivalent SQL (DuckDB dialect) for the follower-graph and link-graph jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rank jobs.
+"""Equivalent SQL (DuckDB dialect) for the rank jobs.
 
 The fixed-step and threshold recurrences are recursive CTEs whose every
 round emits only the vertices that received rank (the senders of the next

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the corpus jobs."""
+"""Equivalent SQL (DuckDB dialect) for the corpus jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the transfer-graph jobs."""
+"""Equivalent SQL (DuckDB dialect) for the transfer-graph jobs."""
 
 from __future__ import annotations
 

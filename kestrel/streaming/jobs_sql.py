@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the streaming jobs.
+"""Equivalent SQL (DuckDB dialect) for the final state of the streaming jobs.
 
 Once every row has been consumed, a streamed total equals the same total
 computed in one batch, so these are plain aggregates over the tables.

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB."""
+"""Every job with an equivalent SQL statement returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
