@@ -10,8 +10,10 @@ from the bucket with the highest purchase rate, preferring the last quote on
 ties, so a customer's prediction is the last quote unless the training data
 show a bucket that is bought more often.
 
-All steps are aggregates and joins keyed by customer or by bucket; the
-bucket table has at most 2 x 4 x 4 x 2 rows, so broadcasting it is bounded.
+All steps are aggregates and joins keyed by customer or by bucket (quote
+positions come from ``position_in_group``, so a customer with a huge history
+is numbered in bounded chunks); the rate table has at most 2 x 4 x 4 x 2
+rows, so broadcasting it is bounded.
 Purchase rows of the customers being predicted are never used as inputs.
 """
 
@@ -19,11 +21,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.quote import OPTION_FIELDS, is_purchase, is_quote
 from kestrel.operators.customer import KEY, with_codes
+from kestrel.operators.ordering import position_in_group
 
 #: Caps of the count-like features (values above fall in the last bucket).
 TIMES_CAP = 3
@@ -34,7 +37,7 @@ BUCKET = ["is_last", "times", "recency", "is_cheapest"]
 def candidates(h: DataFrame) -> DataFrame:
     """``(customer_id, policy, is_last, times, recency, is_cheapest)`` from quote rows."""
     q = with_codes(h).filter(is_quote() & F.col("policy").isNotNull()).select(KEY, "line_no", "policy", "cost")
-    pos = q.withColumn("_pos", F.row_number().over(Window.partitionBy(KEY).orderBy("line_no")))
+    pos = position_in_group(q, KEY, "line_no", "_pos")
     per_customer = pos.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max_by("policy", "line_no").alias("_last"),

@@ -113,3 +113,15 @@ def test_user_line_parsing(spark):
     assert [r["line"] for r in bad.collect()] == ["x,no"]
     chosen = {r["id"]: list(r["attrs"]) for r in user_attributes(users).collect()}
     assert chosen[1] == ["ann", "Ann"]
+
+
+def test_position_in_group_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from kestrel.operators.ordering import position_in_group
+
+    rows = [("a" if i % 3 else "b", i * 7) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, line_no long")
+    got = position_in_group(df, "k", bucket_lines=50)
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("k").orderBy("line_no")))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
