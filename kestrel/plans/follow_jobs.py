@@ -83,3 +83,16 @@ def link_edges_parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
     return G.adjacency_lists(link_edges(spark, folder))
+
+
+def follow_reciprocal_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Mutual follows: one ``(user_a, user_b)`` row per pair, ``user_a < user_b``,
+    where each follows the other.  Self follows are not pairs.
+
+    Edges are deduplicated first, then joined with their reversal on the
+    (src, dst) pair, a key no hub can skew.
+    """
+    e = follow_edges(spark, folder).filter(F.col("src") != F.col("dst")).distinct()
+    back = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = e.join(back, ["src", "dst"], "left_semi").filter(F.col("src") < F.col("dst"))
+    return both.select(F.col("src").alias("user_a"), F.col("dst").alias("user_b"))

@@ -57,3 +57,9 @@ GROUP BY f.dst
 LINK_EDGES_PARSED_SQL = _LINKS + "SELECT src, dst FROM links"
 
 LINK_ADJACENCY_LISTS_SQL = _LINKS + "SELECT src, list_sort(list(dst)) AS targets FROM links GROUP BY src"
+
+FOLLOW_RECIPROCAL_PAIRS_SQL = """
+SELECT DISTINCT f.src AS user_a, f.dst AS user_b
+FROM follows f JOIN follows g ON g.src = f.dst AND g.dst = f.src
+WHERE f.src < f.dst
+"""

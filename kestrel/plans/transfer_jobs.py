@@ -259,3 +259,31 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         {"p50": 0.5, "p90": 0.9},
     )
     return out.select("bank_code", "amount_count", "p50", "p90")
+
+
+def bank_net_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bank: transfers and amounts sent and received, and the net inflow.
+
+    A transfer counts for the bank of its sender and for the bank of its
+    receiver (null bank for accounts not in the master); transfers within a
+    bank count on both sides.  Amounts are summed per account first, so the
+    clearing account is combined map-side before any join.
+    """
+    transfers = _transfers(spark, folder)
+    accounts = _accounts(spark, folder)
+    sent = transfers.groupBy("src").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("a"))
+    sent = sent.join(bank_of(accounts, "src"), "src", "left").groupBy(F.col("src_bank_code").alias("bank_code")).agg(
+        F.sum("n").alias("sent_count"), F.sum("a").alias("sent_amount")
+    )
+    got = transfers.groupBy("dst").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("a"))
+    got = got.join(bank_of(accounts, "dst"), "dst", "left").groupBy(F.col("dst_bank_code").alias("bank_code")).agg(
+        F.sum("n").alias("received_count"), F.sum("a").alias("received_amount")
+    )
+    both = sent.join(got, sent["bank_code"].eqNullSafe(got["bank_code"]), "full").select(
+        F.coalesce(sent["bank_code"], got["bank_code"]).alias("bank_code"),
+        F.coalesce("sent_count", F.lit(0)).cast("bigint").alias("sent_count"),
+        F.coalesce("received_count", F.lit(0)).cast("bigint").alias("received_count"),
+        F.coalesce("sent_amount", F.lit(0)).cast("bigint").alias("sent_amount"),
+        F.coalesce("received_amount", F.lit(0)).cast("bigint").alias("received_amount"),
+    )
+    return both.withColumn("net_inflow", F.col("received_amount") - F.col("sent_amount"))

@@ -141,3 +141,15 @@ SELECT * FROM (
   WHERE src IS NOT NULL AND dst IS NOT NULL AND amount IS NOT NULL
 ) WHERE value_date IS NOT NULL
 """
+
+BANK_NET_FLOWS_SQL = _ACC + """
+, s AS (SELECT acc.bank_code, count(*) AS n, sum(t.amount) AS a
+        FROM transfers t LEFT JOIN acc ON acc.id = t.src GROUP BY 1),
+r AS (SELECT acc.bank_code, count(*) AS n, sum(t.amount) AS a
+      FROM transfers t LEFT JOIN acc ON acc.id = t.dst GROUP BY 1)
+SELECT coalesce(s.bank_code, r.bank_code) AS bank_code,
+       coalesce(s.n, 0) AS sent_count, coalesce(r.n, 0) AS received_count,
+       CAST(coalesce(s.a, 0) AS BIGINT) AS sent_amount, CAST(coalesce(r.a, 0) AS BIGINT) AS received_amount,
+       CAST(coalesce(r.a, 0) - coalesce(s.a, 0) AS BIGINT) AS net_inflow
+FROM s FULL JOIN r ON s.bank_code IS NOT DISTINCT FROM r.bank_code
+"""

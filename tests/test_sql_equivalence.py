@@ -61,6 +61,8 @@ BATCH = [
     (XJ.transfers_to_unknown_accounts, XQ.TRANSFERS_TO_UNKNOWN_ACCOUNTS_SQL),
     (XJ.daily_transfer_totals, XQ.DAILY_TRANSFER_TOTALS_SQL),
     (XJ.transfers_validated, XQ.TRANSFERS_VALIDATED_SQL),
+    (XJ.bank_net_flows, XQ.BANK_NET_FLOWS_SQL),
+    (FJ.follow_reciprocal_pairs, FQ.FOLLOW_RECIPROCAL_PAIRS_SQL),
     (FJ.user_attribute_lists, FQ.USER_ATTRIBUTE_LISTS_SQL),
     (FJ.follow_graph_with_attributes, FQ.FOLLOW_GRAPH_WITH_ATTRIBUTES_SQL),
     (FJ.named_user_subgraph, FQ.NAMED_USER_SUBGRAPH_SQL),
