@@ -120,11 +120,15 @@ def prepare(edges: DataFrame, partitions: int | None = None, hot_threshold: int
     hot_ids = [r["src"] for r in out.filter(F.col("targets") > F.lit(threshold)).select("src").collect()]
     is_hot = F.col("src").isin(hot_ids) if hot_ids else F.lit(False)
 
-    weighted = pairs.join(out.select("src", "out"), "src").select(
-        "src", "dst", (F.col("mult") / F.col("out")).alias("w")
-    )
-    g.normal = g.save(weighted.filter(~is_hot), "edges", "src")
-    g.hot = g.save(weighted.filter(is_hot), "hot_edges", None) if hot_ids else None
+    weight = (F.col("mult") / F.col("out")).alias("w")
+    degrees = out.select("src", "out")
+    # Ordinary sources join their degree by key; hot sources (bounded by the
+    # partition count) take a broadcast, so no task holds a hot source's edges.
+    normal = pairs.filter(~is_hot).join(degrees.filter(~is_hot), "src").select("src", "dst", weight)
+    g.normal = g.save(normal, "edges", "src")
+    if hot_ids:
+        hot = pairs.filter(is_hot).join(F.broadcast(degrees.filter(is_hot)), "src").select("src", "dst", weight)
+        g.hot = g.save(hot, "hot_edges", None)
     g.hot_ids = hot_ids
 
     senders = out.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
