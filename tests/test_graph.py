@@ -95,6 +95,7 @@ def test_value_dates(spark):
 
 
 def test_edge_line_parsing(spark):
+    # Made-up edge lines: a comment, a blank, extra fields, a short line, tabs.
     lines = ["# note", "", "x y 9", "x", "01 1", "\ta\t\tb  ", "A a"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     edges, bad = parse_edge_lines(df)
@@ -105,6 +106,8 @@ def test_edge_line_parsing(spark):
 
 
 def test_user_line_parsing(spark):
+    # Made-up user lines: trailing commas, an empty username, a non-numeric id,
+    # padded fields and one id registered twice.
     lines = ["1,ann,Ann", "2,bo,", "3,,Cy", "x,no", "4", "5, sp ,Name,,", "1,ann,Zed"]
     users, bad = parse_user_lines(spark.createDataFrame([(x,) for x in lines], "line string"))
     got = [(r["id"], list(r["attrs"])) for r in users.orderBy("line").collect()]
