@@ -123,3 +123,13 @@ def top_ranked_users(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return top.join(g.vertices, "id").select(
         "id", "rank", F.col("attrs")[0].alias("username"), F.col("attrs")[1].alias("name")
     )
+
+
+def transfer_rank_by_bank(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed-step transfer ranks summed per bank (null for accounts not in the
+    master): where in the banking system the money flows concentrate."""
+    ranks = rank_transfers_fixed_steps(spark, folder)
+    banks = resolve_accounts(read_table(spark, folder, "accounts")).select("id", "bank_code")
+    return ranks.join(banks, "id", "left").groupBy("bank_code").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("rank").alias("total_rank")
+    )

@@ -133,3 +133,15 @@ TOP_RANKED_USERS_SQL = _threshold(_NAMED_EDGES, f"SELECT id FROM ({_NAMED})") +
 SELECT top.id, top.rank, n.attrs[1] AS username, n.attrs[2] AS name
 FROM top JOIN ({_NAMED}) n USING (id)
 """
+
+TRANSFER_RANK_BY_BANK_SQL = _fixed_steps(_TRANSFERS) + """
+, acc AS (
+  SELECT id, bank_code FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id ORDER BY bank_code ASC NULLS FIRST, branch_no ASC NULLS FIRST,
+                               cif_no ASC NULLS FIRST, name ASC NULLS FIRST) AS rn
+    FROM accounts) WHERE rn = 1
+)
+SELECT acc.bank_code, count(*) AS accounts, sum(ranks.rank) AS total_rank
+FROM ranks LEFT JOIN acc USING (id) GROUP BY 1
+"""

@@ -41,3 +41,10 @@ GROUP BY 1, 2
 """
 
 STREAMING_TRANSFER_SUMMARY_SQL = TRANSFER_SUMMARY_SQL
+
+STREAMING_LINK_IN_DEGREES_SQL = """
+SELECT f[2] AS id, count(*) AS in_degree FROM (
+  SELECT regexp_split_to_array(regexp_replace(line, '^[ \t]+|[ \t]+$', '', 'g'), '[ \t]+') AS f
+  FROM link_lines WHERE line <> '' AND NOT starts_with(line, '#')
+) WHERE len(f) >= 2 GROUP BY 1
+"""

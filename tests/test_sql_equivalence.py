@@ -85,6 +85,8 @@ ITERATIVE = [
     (RJ.rank_links_redistributed, RQ.RANK_LINKS_REDISTRIBUTED_SQL),
     (RJ.top_ranked_accounts, RQ.TOP_RANKED_ACCOUNTS_SQL),
     (RJ.top_ranked_users, RQ.TOP_RANKED_USERS_SQL),
+    (RJ.transfer_rank_by_bank, RQ.TRANSFER_RANK_BY_BANK_SQL),
+    (SJ.streaming_link_in_degrees, SQ.STREAMING_LINK_IN_DEGREES_SQL),
     (SJ.streaming_customer_quote_stats, SQ.STREAMING_CUSTOMER_QUOTE_STATS_SQL),
     (SJ.streaming_bank_daily_totals, SQ.STREAMING_BANK_DAILY_TOTALS_SQL),
     (SJ.streaming_transfer_summary, SQ.STREAMING_TRANSFER_SUMMARY_SQL),
