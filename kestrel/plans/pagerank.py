@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import vertex_ids
-from kestrel.session import checkpoint_root
+from kestrel.session import checkpoint_root, shuffle_partitions
 
 DAMPING = 0.85
 STEPS = 30
@@ -106,7 +106,7 @@ def prepare(edges: DataFrame, partitions: int | None = None, hot_threshold: int
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cap = shuffle_partitions(spark)
     e = edges.select("src", "dst")
     pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     out = pairs.groupBy("src").agg(F.sum("mult").alias("out"), F.count(F.lit(1)).alias("targets"))

@@ -43,6 +43,7 @@ def _read_csv(spark: SparkSession, path, schema: T.StructType) -> DataFrame:
         .option("emptyValue", "")
         .option("nullValue", "\u0000null")
         .csv(path)
+        .fillna("")
     )
 
 

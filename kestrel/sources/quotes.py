@@ -44,7 +44,8 @@ def read_quote_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
         .option("nullValue", "\u0000null")
         .csv(path)
     )
-    return with_line_numbers(raw).select("line_no", *LOG_FIELDS)
+    # Spark reads an empty unquoted field as null; in a text log it is ''.
+    return with_line_numbers(raw.fillna("")).select("line_no", *LOG_FIELDS)
 
 
 def typed_quote_columns() -> list:

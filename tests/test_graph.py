@@ -128,3 +128,22 @@ def test_position_in_group_matches_row_number(spark):
     got = position_in_group(df, "k", bucket_lines=50)
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("k").orderBy("line_no")))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_account_and_transfer_text_readers(spark, scratch):
+    import os
+
+    from kestrel.sources.ledger import read_accounts, read_transfers, transfer_report, valid_transfers
+
+    # Made-up account and transfer lines, including an empty name and a bad date.
+    with open(os.path.join(scratch, "accounts.csv"), "w") as fh:
+        fh.write("1,101,001,1234567,ANN\n2, 101,002,7654321,\n")
+    with open(os.path.join(scratch, "transfers.csv"), "w") as fh:
+        fh.write("2026-01-05,1,2,300,rent\n2026/01/06,2,1,-5,\n,1,1,10,self\n")
+    acc = {r["id"]: tuple(r)[1:] for r in read_accounts(spark, os.path.join(scratch, "accounts.csv")).collect()}
+    assert acc == {1: ("101", "001", "1234567", "ANN"), 2: (" 101", "002", "7654321", "")}
+    t = read_transfers(spark, os.path.join(scratch, "transfers.csv")).withColumn("booked_at", F.lit(None))
+    assert [r["amount"] for r in t.collect()] == [300, -5, 10]
+    assert [str(r["value_date"]) for r in valid_transfers(t).collect()] == ["2026-01-05", "2026-01-06"]
+    report = transfer_report(t)
+    assert (report.rows_read, report.rows_kept, report.rows_rejected) == (3, 2, 1)

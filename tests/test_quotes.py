@@ -127,7 +127,7 @@ def test_feature_lines_prefix_policies(spark):
 
 
 def test_quote_log_text_round_trip_keeps_file_order(spark, scratch):
-    raw = _raw(spark, HISTORY)
+    raw = _raw(spark, HISTORY).withColumn("car_value", F.when(F.col("line_no") == 2, "").otherwise(F.col("car_value")))
     lines = R.record_lines(raw.orderBy("line_no")).collect()
     # Two files, so line numbers must continue across them in path order.
     for part, chunk in (("a.csv", lines[:9]), ("b.csv", lines[9:])):
@@ -136,6 +136,7 @@ def test_quote_log_text_round_trip_keeps_file_order(spark, scratch):
     back = read_quote_log(spark, scratch)
     got = [(r["line_no"], r["customer_id"], r["shopping_pt"]) for r in back.orderBy("line_no").collect()]
     assert got == [(i, h[0], h[1]) for i, h in enumerate(HISTORY, start=1)]
+    assert back.filter("line_no = 2").first()["car_value"] == ""
 
 
 def test_record_picks(spark):
