@@ -83,7 +83,7 @@ class WeightedGraph:
         self._tables.append(table)
         return self.spark.table(table)
 
-    def release(self, keep_last: bool = True) -> None:
+    def release(self, keep_last: bool = False) -> None:
         """Forget the catalog entries of the loop's tables (the files stay in
         the checkpoint folder, so DataFrames already built on them still read)."""
         keep = self._tables[-1:] if keep_last else []
@@ -173,7 +173,8 @@ def _loop(g: WeightedGraph, state: DataFrame, step, rounds: int | None, on_round
             on_round(info)
         if info["received"] == 0:
             break
-    g.release()
+    # The result is already bound to its files; leave no tables in the catalog.
+    g.release(keep_last=False)
     return state
 
 
