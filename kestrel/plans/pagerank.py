@@ -18,15 +18,19 @@ Execution plan.  Parallel edges are first collapsed to one weighted edge
 ``(src, dst, w = multiplicity / out(src))`` and written once as a table
 bucketed on ``src``.  Every round's rank table is written bucketed on ``id``
 with the same bucket count, so neither the join of edges with sender ranks
-nor the join of ranks with incoming sums exchanges the big sides.  A source with more distinct targets than an
-average partition holds ("hot", e.g. a clearing account) would make one
-task hold a huge share of the edges; hot sources are split off, their edges
-spread by destination, and joined with a broadcast of just the hot senders'
-ranks.  There are fewer hot sources than partitions, so that broadcast has a
-proven size bound.  Incoming sums aggregate map-side before the shuffle on
-``dst``.  The round tables live in the session's shared checkpoint folder
+nor the join of ranks with incoming sums exchanges the big sides.
+
+A source with more distinct targets than an average partition holds ("hot",
+e.g. a clearing account) would make one task hold a huge share of the
+edges.  Hot sources are split off: their edges stay spread by (src, dst)
+hash and are joined with a broadcast of just the hot senders' ranks.  There
+are fewer hot sources than partitions, so that broadcast has a proven size
+bound.  Incoming sums aggregate map-side before the shuffle on ``dst``.
+
+The round tables live in the session's shared checkpoint folder
 (``spark.checkpoint.dir``): the lineage and the plan stay one round long, and
-a lost executor recomputes at most one round.
+a lost executor recomputes at most one round.  Each round's one-row summary
+(receivers, dangling rank) is observed while its table is written.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import vertex_ids
@@ -201,8 +205,7 @@ def pagerank_steps(edges: DataFrame, steps: int = STEPS, damping: float = DAMPIN
 
 
 def pagerank_until(edges: DataFrame, tol: float = TOLERANCE, damping: float = DAMPING,
-                   graph: WeightedGraph | None = None, max_rounds: int | None = None,
-                   ) -> DataFrame:
+                   graph: WeightedGraph | None = None, max_rounds: int | None = None) -> DataFrame:
     """Threshold ranks ``(id, rank)``: changes above ``tol`` are passed on until none is."""
     _check_damping(damping)
     if not tol > 0:
@@ -238,6 +241,7 @@ def pagerank_redistributed(edges: DataFrame, steps: int = STEPS, damping: float
     g = graph or prepare(edges)
     n = g.vertex_count
     if n == 0:
+        g.release()
         return g.ranks_seed.select("id", F.lit(0.0).alias("rank"))
     state = g.ranks_seed.select("id", "dangling", F.lit(1.0 / n).alias("rank"))
     # Total dangling rank of the current state, a scalar carried between rounds.
@@ -276,8 +280,8 @@ def sort_by_rank(ranks: DataFrame) -> DataFrame:
     """All ranks from highest to lowest (ties by id) with a 1-based ``position``.
 
     ``row_number`` over a global order would pull every row into one task;
-    the position is instead the count of strictly better rows plus one,
-    computed from a range-partitioned sort and per-partition offsets.
+    the position is instead computed from the range-partitioned sort: a row's
+    index inside its partition plus the rows of all earlier partitions.
     """
     ordered = ranks.select("id", "rank").orderBy(F.desc("rank"), F.asc("id"))
     return with_position(ordered)
@@ -288,14 +292,14 @@ def with_position(ordered: DataFrame, name: str = "position") -> DataFrame:
 
     Rows keep their sort (range partitions in order, rows in order inside a
     partition): the position is the row's index in its partition plus the
-    number of rows in earlier partitions.
+    number of rows in earlier partitions.  The sorted rows are persisted so
+    that both passes see the same partitions; only the per-partition counts
+    (one row per partition) are ordered as a whole.
     """
     tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
                             F.monotonically_increasing_id().alias("_mid"))
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    from pyspark.sql import Window
-
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     out = tagged.join(F.broadcast(offsets), "_part").select(
