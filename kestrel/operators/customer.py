@@ -7,9 +7,11 @@ aggregation.  "First" and "last" always mean the smallest and largest value
 of an explicit order column (``line_no``), never arrival order.
 
 The two walks (``how_long`` and ``how_prev_policy``) need row order inside a
-customer.  ``with_step_walk_columns`` adds them as window columns over
-``partitionBy(key)`` with one sort order, so the walks share the aggregate's
-exchange; ``step_walks`` then finishes them inside the same aggregate.
+customer.  ``with_step_walk_columns`` adds their per-row inputs as window
+columns over ``partitionBy(key)`` with a single sort order, and
+``step_walks`` finishes them in an aggregate on the same key, so the pair
+costs one exchange.  ``kestrel.operators.walks`` sends customers too large
+for one task through a chunked route instead.
 """
 
 from __future__ import annotations

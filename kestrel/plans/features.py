@@ -1,14 +1,15 @@
 """Customer feature table: one 39-column row per customer of a quote log.
 
-The plan has two branches over the valid rows, both keyed on ``customer_id``:
-a hash aggregate of every order-free feature, partially aggregated before
-its shuffle, and a narrow window branch for the two step walks (customers too big for
-one task take a chunked route there).  They meet in a join on the key.  Catalyst prunes whatever a caller
-does not select, so the same builders also serve the per-feature queries.
-
-Train features leak the label on purpose, as the feature file has always
-done: the cost-extreme policies, ``eve_policy`` and the latest attributes can
-all come from the purchase row.
+The plan has two branches over the valid rows, both keyed on
+``customer_id``: a hash aggregate of every order-free feature, partially
+aggregated before its shuffle, and a narrow window branch for the two step
+walks (customers too big for one task take a chunked route there).  They
+meet in a join on the key.  Catalyst prunes whatever a caller does not
+select, so the same builders also serve the per-feature queries.
+
+Train features deliberately include the purchase row: the cost-extreme
+policies, ``eve_policy`` and the latest attributes can all come from it.
+Use ``mode='test'`` for features that never look at labels.
 """
 
 from __future__ import annotations
