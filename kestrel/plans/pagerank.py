@@ -103,9 +103,9 @@ def prepare(edges: DataFrame, partitions: int | None = None, hot_threshold: int
 
     Vertices are the edge endpoints plus the ``id`` column of ``vertices``
     (isolated vertices keep their starting rank).  ``partitions`` is the
-    bucket count of the loop's tables; by default it grows with the number
-    of weighted edges (about ``rows_per_partition`` each) up to the session's
-    shuffle partitions.  ``hot_threshold``: a source with more distinct
+    bucket count of the loop's tables; by default one per core, more when
+    the weighted edges exceed ``rows_per_partition`` per bucket, and never
+    more than the session's shuffle partitions.  ``hot_threshold``: a source with more distinct
     targets than this is hot; by default the weighted edges per partition.
     """
     spark = edges.sparkSession
@@ -115,7 +115,9 @@ def prepare(edges: DataFrame, partitions: int | None = None, hot_threshold: int
     pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     out = pairs.groupBy("src").agg(F.sum("mult").alias("out"), F.count(F.lit(1)).alias("targets"))
     totals = out.agg(F.sum("out").alias("edges"), F.sum("targets").alias("pairs")).first()
-    p = partitions or max(1, min(cap, -(-(totals["pairs"] or 0) // rows_per_partition)))
+    cores = max(spark.sparkContext.defaultParallelism, 1)
+    wanted = max(cores, -(-(totals["pairs"] or 0) // rows_per_partition))
+    p = partitions or max(1, min(cap, wanted))
     g = WeightedGraph(spark, p, 0, 0, None, None, [], None)
     out = g.save(out, "out_degrees", "src")
     threshold = hot_threshold if hot_threshold is not None else max((totals["pairs"] or 0) // p, 1)
