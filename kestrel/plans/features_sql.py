@@ -229,3 +229,18 @@ FEATURE_FILE_LINES_SQL = "WITH f AS (" + CUSTOMER_FEATURES_TRAIN_SQL + ") SELECT
     + ("quote_count", "min_cost", "mean_cost", "max_cost") + _POLICY_FIELDS
     + ("days_count", "how_long", "how_prev_policy", "fin_cost")
 ) + ") AS line FROM f"
+
+CUSTOMER_STEP_GAPS_SQL = _TRAIN + """
+, q AS (
+  SELECT customer_id, CAST(day AS INTEGER) AS d, minute_of_day AS m,
+         lag(CAST(day AS INTEGER)) OVER w AS pd, lag(minute_of_day) OVER w AS pm
+  FROM typed WHERE record_type = '0'
+  WINDOW w AS (PARTITION BY customer_id ORDER BY shopping_pt, line_no)
+)
+SELECT c.customer_id,
+       count(*) FILTER (WHERE q.pd = q.d) AS same_day_gaps,
+       CAST(coalesce(sum(q.m - q.pm) FILTER (WHERE q.pd = q.d), 0) AS BIGINT) AS total_gap_minutes,
+       max(q.m - q.pm) FILTER (WHERE q.pd = q.d) AS max_gap_minutes
+FROM (SELECT DISTINCT customer_id FROM typed) c LEFT JOIN q USING (customer_id)
+GROUP BY c.customer_id
+"""

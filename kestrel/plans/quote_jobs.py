@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.customer import with_codes
+from kestrel.operators.walks import step_gaps
 from kestrel.plans import features as feat
 from kestrel.plans import policy_model
 from kestrel.plans import records as rec
@@ -124,3 +126,9 @@ def purchase_policy_model(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_policy_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out exact-match accuracy of the policy model next to the last-quote baseline."""
     return policy_model.holdout_accuracy(_train(spark, folder))
+
+
+def customer_step_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training customer: count, total and largest same-day gap between consecutive quotes."""
+    h = with_codes(_train(spark, folder))
+    return step_gaps(h.select("customer_id", "line_no", "shopping_pt", "record_type", "day", "minute_of_day"))

@@ -166,3 +166,17 @@ def test_walks_of_huge_customers_take_the_chunked_route(spark):
     f = {r["customer_id"]: r for r in P.customer_features(h, hot_threshold=1).collect()}
     assert (f["c1"]["how_long"], f["c1"]["how_prev_policy"]) == (1175, 2)
     assert (f["c3"]["how_long"], f["c3"]["how_prev_policy"]) == (1813, 10)
+
+
+def test_step_gaps_carry_across_chunks(spark):
+    from kestrel.operators.customer import with_codes
+    from kestrel.operators.walks import step_gaps
+
+    h = with_codes(valid_quote_rows(_raw(spark, HISTORY)))
+    whole = {r["customer_id"]: tuple(r)[1:] for r in step_gaps(h).collect()}
+    # Buckets of two lines split every customer over several chunks.
+    tiny = {r["customer_id"]: tuple(r)[1:] for r in step_gaps(h, bucket_lines=2).collect()}
+    assert whole == tiny
+    # c1 quotes: 08:35, 08:38 on day 0 and 11:00, 11:04 on day 1 -> gaps 3 and 4.
+    assert whole["c1"] == (2, 7, 4)
+    assert whole["c2"] == (0, 0, None)

@@ -38,6 +38,7 @@ BATCH = [
     (QJ.customer_how_prev_policy, FS.CUSTOMER_HOW_PREV_POLICY_SQL),
     (QJ.customer_step_walks_numeric, FS.CUSTOMER_STEP_WALKS_NUMERIC_SQL),
     (QJ.purchased_policy_counts, FS.PURCHASED_POLICY_COUNTS_SQL),
+    (QJ.customer_step_gaps, FS.CUSTOMER_STEP_GAPS_SQL),
     (QJ.first_purchase_records, FS.FIRST_PURCHASE_RECORDS_SQL),
     (QJ.last_quote_records, FS.LAST_QUOTE_RECORDS_SQL),
     (XJ.accounts_resolved, XQ.ACCOUNTS_RESOLVED_SQL),
