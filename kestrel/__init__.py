@@ -15,6 +15,7 @@ Modules:
 - ``kestrel.plans``: end-to-end jobs (customer features, representative
   records, PageRank, transfer reports, the policy model).
 - ``kestrel.streaming``: Structured Streaming versions of the running totals.
+- ``kestrel.cli``: command-line entry points (``python -m kestrel.cli ...``).
 """
 
 __version__ = "0.1.0"
