@@ -9,6 +9,8 @@ only rely on ``checkpoint_root`` to find the shared folder named by
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,7 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``SparkContext.getCheckpointDir()`` or the ``spark.checkpoint.dir``
     setting.  Jobs that cut lineage or keep streaming state need it; it must
-    be on storage every executor can reach, so there is no local fallback.
+    be on storage every executor can reach.  Only a ``local`` master, whose one
+    process is every executor, gets a temporary folder when none is set.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
@@ -64,6 +67,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir() or folder
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder"
