@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.decontamination import benchmark_matches, is_contaminated
 from kestrel.llm.license_scan import with_licenses
 from kestrel.llm.mixing import with_copies
 from kestrel.llm.near_duplicates import near_duplicate_groups
 from kestrel.llm.secret_scan import KINDS, with_secret_spans
 from kestrel.llm.token_counts import read_model, with_token_counts
 from kestrel.llm.url_filter import Rule, with_url_verdicts
+from kestrel.llm.vector_search import top_inner_products
 from kestrel.sources.tables import read_table
 
 #: Documents with more tokens do not fit the training context.
@@ -94,3 +96,24 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("license.labels", ",").alias("labels"),
         "license.score",
     )
+
+
+def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and whether that contaminates it.
+
+    A document counts as contaminated if at least a twentieth of its words stand
+    in benchmark passages.
+    """
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return benchmark_matches(docs, benchmark).select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+        "near_items",
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the greatest inner product for every twentieth vector."""
+    return top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -69,22 +69,23 @@ def split_words(texts: pa.Array, rule: np.ndarray) -> Words:
     return Words(before[ends.astype(np.int64)], coded.indices.to_numpy(), coded.dictionary)
 
 
+def stretches(texts: pa.Array, most_bytes: int = 8 << 20) -> list[tuple[int, int]]:
+    """Cut ``texts`` into ``(start, length)`` of about ``most_bytes`` each, or one longer text."""
+    if not len(texts):
+        return []
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes.astype(np.int64)) // most_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+
+
 def text_udf(compute: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> Callable:
-    """A column function that runs ``compute`` on stretches of about 8 MB of texts, or one longer text."""
+    """A column function that runs ``compute`` on bounded stretches of a text column."""
 
     @F.arrow_udf(from_arrow_type(kind))
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [compute(part) for part in _stretches(texts)]
+            parts = [compute(texts.slice(*part)) for part in stretches(texts)]
             yield pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return run
-
-
-def _stretches(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes.astype(np.int64)) // most_bytes
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-    for a, b in zip(cuts, cuts[1:]):
-        if b > a:
-            yield texts.slice(a, b - a)
