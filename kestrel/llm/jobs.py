@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.decontamination import benchmark_matches, is_contaminated
+from kestrel.llm.language_model_scores import target_scores
 from kestrel.llm.license_scan import with_licenses
 from kestrel.llm.mixing import with_copies
 from kestrel.llm.near_duplicates import near_duplicate_groups
@@ -117,3 +118,9 @@ def document_benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the greatest inner product for every twentieth vector."""
     return top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document sounds like those that were labelled as good."""
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return target_scores(read_table(spark, folder, "documents"), good)
