@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.decontamination import benchmark_matches, is_contaminated
+from kestrel.llm.language_id import train, training_sample, with_language
 from kestrel.llm.language_model_scores import target_scores
 from kestrel.llm.license_scan import with_licenses
 from kestrel.llm.mixing import with_copies
@@ -124,3 +125,16 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document sounds like those that were labelled as good."""
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
     return target_scores(read_table(spark, folder, "documents"), good)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that has not seen a quarter of them.
+
+    ``held_out`` marks that quarter: predictions there tell how good the model is.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = train(training_sample(docs.where(~held_out)))
+    return with_language(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.label").alias("lang_pred"), "language.score"
+    )
