@@ -20,7 +20,7 @@ from kestrel.sources.scratch import Scratch
 from kestrel.sources.tables import read_table
 
 #: A text is in no known language if the likeliest one explains it worse than this.
-LEAST_LANGUAGE_SCORE = 0.35
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def _unused(docs: DataFrame, name: str) -> str:

@@ -25,7 +25,8 @@ PIECE = 64
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 300, 256
 #: Languages are learned in order of frequency, up to this many.
 MOST_LANGUAGES = 200
-EPOCHS, BATCH, LEARNING_RATE = 8, 128, 0.01
+#: Small samples are repeated until the network has taken enough steps.
+STEPS, BATCH, LEARNING_RATE = 300, 128, 0.01
 UNKNOWN = "und"
 
 PREDICTION = pa.struct([("label", pa.string()), ("score", pa.float64())])
@@ -142,7 +143,7 @@ def pieces_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.ascontiguousarray(out.reshape(-1, PIECE).T), owner, np.minimum(sizes[owner] - nth * PIECE, PIECE)
 
 
-def train(samples: list[tuple[str, str]], epochs: int = EPOCHS, seed: int = 7) -> LanguageModel:
+def train(samples: list[tuple[str, str]], steps: int = STEPS, seed: int = 7) -> LanguageModel:
     """Fit a model to ``(text, language)`` pairs; the same pairs in the same order give the same model."""
     random = np.random.default_rng(seed)
     languages = sorted({language for _, language in samples})
@@ -151,15 +152,12 @@ def train(samples: list[tuple[str, str]], epochs: int = EPOCHS, seed: int = 7) -
     truth = np.array([languages.index(language) for _, language in samples], np.int64)[owner]
     parameters = model.parameters()
     means, squares = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
-    step = 0
-    for _ in range(epochs):
-        order = random.permutation(rows.shape[1])
-        for batch in np.array_split(order, -(-len(order) // BATCH)) if len(order) else []:
-            step += 1
-            for p, slope, mean, square in zip(parameters, _slopes(model, rows[:, batch], truth[batch], real[batch]), means, squares):
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope * slope - square)
-                p -= LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    for step in range(1, steps + 1) if len(owner) else ():
+        batch = random.integers(0, len(owner), BATCH)
+        for p, slope, mean, square in zip(parameters, _slopes(model, rows[:, batch], truth[batch], real[batch]), means, squares):
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            p -= LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return model
 
 

@@ -27,6 +27,8 @@ ORDER = 5
 #: Occurrences of a context that weigh as much as the frequency of single bytes.
 PRIOR = 50.0
 BLOCK_BYTES = 16 << 20
+#: Text of a block that is turned into numbers at once, which takes some forty times as much memory.
+STRETCH_BYTES = 2 << 20
 
 
 def byte_grams(texts: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +55,7 @@ def _counts(docs: pa.Table, target: pa.Table) -> pa.Table:
     found = []
     is_target = pc.is_in(docs["key"], target["key"].combine_chunks()).to_numpy()
     texts = docs["text"].combine_chunks()
-    for start, length in stretches(texts):
+    for start, length in stretches(texts, STRETCH_BYTES):
         grams, sizes = byte_grams(texts.slice(start, length))
         values, place = np.unique(grams, return_inverse=True)
         wanted = np.repeat(is_target[start:start + length], sizes)
@@ -70,7 +72,7 @@ def _score(docs: pa.Table, model: pa.Table) -> pa.Table:
     texts = docs["text"].combine_chunks()
     known, gain = pd.Index(model["gram"].to_numpy()), model["gain"].to_numpy()
     bytes_, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
-    for start, length in stretches(texts):
+    for start, length in stretches(texts, STRETCH_BYTES):
         grams, sizes = byte_grams(texts.slice(start, length))
         owner = np.repeat(np.arange(length), sizes)
         total = np.bincount(owner, gain[known.get_indexer(grams)], length) if len(grams) else np.zeros(length)

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,22 +142,23 @@ def secret_spans(text: str | None, needed: dict[int, int]) -> list[tuple[str, in
 def evidence_needed(docs: DataFrame, text: str = "text", rate: float = FALSE_DISCOVERIES) -> dict[int, int]:
     """Steps of evidence that each length class needs, from every text of ``docs``.
 
-    Tasks send counts by length class and step, so what reaches the driver is
-    bounded by the number of classes and steps.
+    A string counts once however often it stands in the corpus, as its copies are no
+    further evidence.  The driver gets counts by length class and step only.
     """
 
-    def tally(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        for part in parts:
-            for value in part["text"]:
-                if value:
-                    counts.update((length_class(c), evidence(c)) for c in UNBROKEN.findall(value))
-        yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["length", "step", "n"])
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            strings = sorted({c for value in batch["text"].to_pylist() if value for c in UNBROKEN.findall(value)})
+            yield pa.RecordBatch.from_pydict({
+                "length": pa.array(map(length_class, strings), pa.int32()),
+                "step": pa.array(map(evidence, strings), pa.int32()),
+                "string": pa.array(strings, pa.string()),
+            })
 
     rows = (
         docs.select(F.col(text).cast("string").alias("text"))
-        .mapInPandas(tally, "length int, step int, n long")
-        .groupBy("length", "step").agg(F.sum("n").alias("n"))
+        .mapInArrow(test, "length int, step int, string string")
+        .groupBy("length", "step").agg(F.count_distinct("string").alias("n"))
         .collect()
     )
     needed = {}
