@@ -50,12 +50,12 @@ def _c(col: str | Column) -> Column:
 def is_int_text(col: str | Column) -> Column:
     """True when the text is a decimal int: optional '-', digits, in int range."""
     c = _c(col)
-    return F.coalesce(c.rlike(r"^-?[0-9]+$") & c.try_cast("int").isNotNull(), F.lit(False))
+    return F.coalesce(c.rlike(r"\A-?[0-9]+\z") & c.try_cast("int").isNotNull(), F.lit(False))
 
 
 def is_clock_text(col: str | Column) -> Column:
     """True when the text is two digits, a colon and two digits."""
-    return F.coalesce(_c(col).rlike(r"^[0-9]{2}:[0-9]{2}$"), F.lit(False))
+    return F.coalesce(_c(col).rlike(r"\A[0-9]{2}:[0-9]{2}\z"), F.lit(False))
 
 
 def is_valid_quote_row() -> Column:

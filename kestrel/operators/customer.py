@@ -98,7 +98,7 @@ def value_at_extremes(value: str = "policy", by: str = "cost", order: str = ORDE
     """
     return [
         F.min_by(F.col(value), F.struct(F.col(by), F.col(order))).alias(f"min_{by}_{value}"),
-        F.min_by(F.col(value), F.struct(-F.col(by), F.col(order))).alias(f"max_{by}_{value}"),
+        F.max_by(F.col(value), F.struct(F.col(by), -F.col(order))).alias(f"max_{by}_{value}"),
     ]
 
 

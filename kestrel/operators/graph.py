@@ -171,7 +171,7 @@ def partition_edges(edges: DataFrame, strategy: str = "EdgePartition2D", n: int
     if strategy == "EdgePartition2D":
         s = int(math.ceil(math.sqrt(n)))
         cell = F.pmod(F.xxhash64("src"), F.lit(s)) * s + F.pmod(F.xxhash64("dst"), F.lit(s))
-        return edges.repartition(n, cell)
+        return edges.repartitionById(n, F.pmod(cell, F.lit(n)).cast("int"))
     if strategy == "CanonicalRandomVertexCut":
         return edges.repartition(n, F.least("src", "dst"), F.greatest("src", "dst"))
     raise ValueError(f"unknown strategy {strategy!r}; expected one of {PARTITION_STRATEGIES}")

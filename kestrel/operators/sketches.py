@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, key: str, value: str, name: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, key: str, value: str, name: str, rsd: float = 0.04) -> DataFrame:
     """Per ``key``: estimated number of distinct ``value`` (relative std. error ``rsd``)."""
     est = F.approx_count_distinct(F.col(value), rsd=rsd)
     return df.groupBy(key).agg(F.greatest(est, F.lit(1)).alias(name))
@@ -48,13 +48,12 @@ def _partition_summary(k: int):
         for batch in batches:
             vc = batch["item"].value_counts(dropna=False)
             counts = vc if counts is None else counts.add(vc, fill_value=0)
+            if len(counts) > k:
+                counts = counts.sort_values(ascending=False)
+                counts = counts.iloc[:k] - counts.iloc[k]
+                counts = counts[counts > 0]
         if counts is None or counts.empty:
             return
-        counts = counts.sort_values(ascending=False)
-        if len(counts) > k:
-            cut = counts.iloc[k]
-            counts = counts.iloc[:k] - cut
-            counts = counts[counts > 0]
         yield pd.DataFrame({"item": counts.index.astype(object), "count": counts.to_numpy().astype("int64")})
 
     return summarise

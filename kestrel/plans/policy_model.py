@@ -1,37 +1,31 @@
 """Which policy will a shopper buy?  A candidate ranker learned with Spark.
 
-Candidates of a customer are the distinct policies it was quoted.  Each
-candidate gets a small feature bucket: whether it is the last quote, how
-often it was quoted (capped), how many quotes ago it was last seen (capped)
-and whether it was the cheapest quote.  Training counts, per bucket, how
-often a candidate in it was the policy finally bought (from training
-customers' first purchase row).  Prediction picks each customer's candidate
-from the bucket with the highest purchase rate, preferring the last quote on
-ties, so a customer's prediction is the last quote unless the training data
-show a bucket that is bought more often.
-
-All steps are aggregates and joins keyed by customer or by bucket (quote
-positions come from ``position_in_group``, so a customer with a huge history
-is numbered in bounded chunks); the rate table has at most 2 x 4 x 4 x 2
-rows, so broadcasting it is bounded.
-Purchase rows of the customers being predicted are never used as inputs.
+Candidates of a customer are the distinct policies it was quoted.  Each has four
+features: whether it is the last quote, how often it was quoted, how many quotes
+ago it was last seen, and whether it was the cheapest quote.  A logistic
+regression learns from the training customers' first purchases how much each
+feature speaks for a purchase, and prediction picks each customer's candidate with
+the best odds, preferring the last quote on ties.
+
+All steps are aggregates and joins keyed by customer (quote positions come from
+``position_in_group``, so a customer with a huge history is numbered in bounded
+chunks).  Purchase rows of the customers being predicted are never used as inputs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.quote import OPTION_FIELDS, is_purchase, is_quote
 from kestrel.operators.customer import KEY, with_codes
 from kestrel.operators.ordering import position_in_group
 
-#: Caps of the count-like features (values above fall in the last bucket).
-TIMES_CAP = 3
-RECENCY_CAP = 3
-BUCKET = ["is_last", "times", "recency", "is_cheapest"]
+FEATURES = ["is_last", "times", "recency", "is_cheapest"]
 
 
 def candidates(h: DataFrame) -> DataFrame:
@@ -50,8 +44,8 @@ def candidates(h: DataFrame) -> DataFrame:
     return c.select(
         KEY, "policy",
         F.col("policy").eqNullSafe(F.col("_last")).alias("is_last"),
-        F.least(F.col("_times"), F.lit(TIMES_CAP)).alias("times"),
-        F.least(F.col("_n") - F.col("_last_pos"), F.lit(RECENCY_CAP)).alias("recency"),
+        F.col("_times").alias("times"),
+        (F.col("_n") - F.col("_last_pos")).alias("recency"),
         F.col("policy").eqNullSafe(F.col("_cheapest")).alias("is_cheapest"),
     )
 
@@ -64,14 +58,27 @@ def purchase_labels(h: DataFrame) -> DataFrame:
 
 @dataclass
 class PolicyModel:
-    """Purchase rate per candidate bucket, plus the fallback policy."""
+    """Weight of each feature in the odds of a purchase, plus the fallback policy."""
 
-    bucket_rates: DataFrame
+    weights: dict[str, float]
     fallback: str | None
 
 
+def _features() -> dict[str, Column]:
+    """Counts enter by their logarithm, so that no value is too large to tell apart."""
+    return {name: F.log1p(F.col(name).cast("double")).alias(name) for name in FEATURES}
+
+
+def known_options(policies: DataFrame, name: str, option_values: DataFrame) -> DataFrame:
+    """Rows whose policy ``name`` has seven characters, each a value that its option takes."""
+    for i, option in enumerate(OPTION_FIELDS):
+        values = option_values.filter(F.col("option") == option).select(F.col("value").alias("_value"))
+        policies = policies.join(F.broadcast(values), F.substring(name, i + 1, 1) == F.col("_value"), "left_semi")
+    return policies.filter(F.length(name) == len(OPTION_FIELDS))
+
+
 def fit(train: DataFrame, customers: DataFrame | None = None) -> PolicyModel:
-    """Learn bucket purchase rates from labelled training histories ``train``.
+    """Fit a logistic regression of purchases to labelled training histories ``train``.
 
     ``customers`` (column ``customer_id``) restricts the customers used.
     """
@@ -79,14 +86,15 @@ def fit(train: DataFrame, customers: DataFrame | None = None) -> PolicyModel:
     if customers is not None:
         labels = labels.join(customers, KEY, "left_semi")
     cand = candidates(train).join(labels, KEY)
-    rates = cand.groupBy(*BUCKET).agg(
-        # Laplace-smoothed share of candidates in the bucket that were bought.
-        ((F.count_if(F.col("policy") == F.col("label")) + F.lit(1.0)) / (F.count(F.lit(1)) + F.lit(2.0)))
-        .alias("rate")
-    )
-    valid = labels.filter(F.length("label") == 7)
+    bought = F.col("policy").eqNullSafe(F.col("label")).cast("double").alias("bought")
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(cand.select(bought, *_features().values()))
+    weights = dict.fromkeys(FEATURES, 0.0)
+    if not rows.isEmpty():
+        fitted = LogisticRegression(labelCol="bought", maxIter=25).fit(rows)
+        weights = dict(zip(FEATURES, fitted.coefficients.tolist()))
+    valid = known_options(labels, "label", option_domain(train))
     top = valid.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "label").first()
-    return PolicyModel(rates, top["label"] if top else None)
+    return PolicyModel(weights, top["label"] if top else None)
 
 
 def predict(model: PolicyModel, history: DataFrame, option_values: DataFrame | None = None) -> DataFrame:
@@ -98,14 +106,9 @@ def predict(model: PolicyModel, history: DataFrame, option_values: DataFrame | N
     """
     cand = candidates(history)
     if option_values is not None:
-        ok = F.length("policy") == 7
-        cand = cand.withColumn("_ok", ok)
-        for i, opt in enumerate(OPTION_FIELDS):
-            vals = option_values.filter(F.col("option") == opt).select(F.col("value").alias(f"_v{i}"))
-            cand = cand.join(F.broadcast(vals), F.substring("policy", i + 1, 1) == F.col(f"_v{i}"), "left")
-            cand = cand.withColumn("_ok", F.col("_ok") & F.col(f"_v{i}").isNotNull()).drop(f"_v{i}")
-        cand = cand.filter("_ok")
-    scored = cand.join(F.broadcast(model.bucket_rates), BUCKET, "left").fillna({"rate": 0.0})
+        cand = known_options(cand, "policy", option_values)
+    features = _features()
+    scored = cand.withColumn("rate", sum((features[n] * w for n, w in model.weights.items()), F.lit(0.0)))
     best = scored.groupBy(KEY).agg(
         F.max_by("policy", F.struct("rate", "is_last", F.negative("recency"), "policy")).alias("policy")
     )
@@ -116,11 +119,8 @@ def predict(model: PolicyModel, history: DataFrame, option_values: DataFrame | N
 
 def option_domain(h: DataFrame) -> DataFrame:
     """``(option, value)``: every single-character value each option takes in ``h``."""
-    parts = [h.select(F.lit(o).alias("option"), F.col(o).alias("value")) for o in OPTION_FIELDS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.length("value") == 1).distinct()
+    pairs = F.array(*(F.struct(F.lit(o).alias("option"), F.col(o).cast("string").alias("value")) for o in OPTION_FIELDS))
+    return h.select(F.inline(pairs)).filter(F.length("value") == 1).distinct()
 
 
 def last_quote_baseline(history: DataFrame) -> DataFrame:

@@ -77,8 +77,8 @@ def value_date(col: str | Column = "transfer_date") -> Column:
     """The value date as a DATE: ``YYYY-MM-DD`` or ``YYYY/MM/DD`` with a real
     calendar date, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    dashed = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
-    slashed = F.when(c.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"), F.try_to_date(c, "yyyy/MM/dd"))
+    dashed = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
+    slashed = F.when(c.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"), F.try_to_date(c, "yyyy/MM/dd"))
     return F.coalesce(dashed, slashed)
 
 

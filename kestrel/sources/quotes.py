@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kestrel.functions.quote import (
     INT_FIELDS,
@@ -23,29 +22,19 @@ from kestrel.functions.quote import (
 )
 from kestrel.sources.text import with_line_numbers
 
-#: Fixed all-text schema of a raw log line, bound by position.
-RAW_QUOTE_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in LOG_FIELDS])
-
 
 def read_quote_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read raw quote-log text files with the fixed 25-field schema.
 
     No header and no quoting: every line is data and fields are bound by
-    position.  An empty field stays ``''`` rather than becoming null, and a
-    ``line_no`` column gives the line's position in file order.
+    position.  An empty or missing field is ``''`` rather than null, and a
+    ``line_no`` column gives the line's position in file order, blank lines
+    included.
     """
-    raw = (
-        spark.read.schema(RAW_QUOTE_SCHEMA)
-        .option("header", "false")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("mode", "PERMISSIVE")
-        .option("emptyValue", "")
-        .option("nullValue", "\u0000null")
-        .csv(path)
+    fields = F.split("value", ",", -1)
+    return with_line_numbers(spark.read.text(path)).select(
+        "line_no", *(F.coalesce(F.get(fields, F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(LOG_FIELDS))
     )
-    # Spark reads an empty unquoted field as null; in a text log it is ''.
-    return with_line_numbers(raw.fillna("")).select("line_no", *LOG_FIELDS)
 
 
 def typed_quote_columns() -> list:

@@ -45,7 +45,7 @@ def with_line_numbers(df: DataFrame, name: str = "line_no") -> DataFrame:
         "_file", "_block", "_first_mid",
         F.coalesce(F.sum("_rows").over(order), F.lit(0)).alias("_offset"),
     )
-    numbered = tagged.join(offsets, ["_file", "_block"])
+    numbered = tagged.join(F.broadcast(offsets), ["_file", "_block"])
     return numbered.select(
         *[F.col(c) for c in df.columns],
         (F.col("_offset") + F.col("_mid") - F.col("_first_mid") + 1).alias(name),
