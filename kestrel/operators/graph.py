@@ -6,7 +6,8 @@ parallel edges and self loops.  Every operator is a join, filter or
 aggregate, so Spark picks the physical strategy: adaptive execution turns a
 small side into a broadcast from its measured size and splits a skewed
 partition of a sort-merge join (a clearing account that sends a tenth of all
-transfers, say).  Degree and neighbour sums aggregate map-side first, so a
+transfers, say) if both sides are plain tables; a side that aggregates on the
+join key should be stored first.  Degree and neighbour sums aggregate map-side first, so a
 hub vertex is combined before the shuffle.
 """
 

@@ -2,9 +2,9 @@
 
 Accounts are the vertices (one attribute row per id after resolution) and
 transfers the edges.  Lookups of an endpoint's bank or attributes are left
-joins on the id: adaptive execution broadcasts the account side when its
-measured size allows and otherwise splits the clearing account's skewed
-partition in the sort-merge join.  Per-account sums aggregate before any
+joins on the id, against accounts that are resolved and stored first: adaptive
+execution broadcasts them when their measured size allows and otherwise splits
+the clearing account's skewed partition in the sort-merge join.  Per-account sums aggregate before any
 join, so the hot sender is combined map-side.
 """
 
@@ -24,6 +24,7 @@ from kestrel.sources.ledger import (
     valid_transfers,
     value_date,
 )
+from kestrel.sources.scratch import Scratch
 from kestrel.sources.tables import read_table
 
 #: Bank code whose accounts the headline summary counts.
@@ -37,6 +38,15 @@ def _accounts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "accounts")
 
 
+def _stored_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved accounts as a table, for joins that must split a busy account's transfers.
+
+    Spark splits a skewed partition only if both sides come straight from a
+    shuffle; the aggregate that resolves accounts would stand in between.
+    """
+    return Scratch(spark, "accounts").save(resolve_accounts(_accounts(spark, folder)), "resolved")
+
+
 def _transfers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "transfers")
 
@@ -116,7 +126,7 @@ def transfer_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transfer_triplets(spark: SparkSession, folder: str) -> DataFrame:
-    g = G.Graph(resolve_accounts(_accounts(spark, folder)), _transfers(spark, folder))
+    g = G.Graph(_stored_accounts(spark, folder), _transfers(spark, folder))
     return G.triplets(g, ACCOUNT_ATTRS)
 
 
@@ -149,7 +159,7 @@ def _account_tuple(prefix: str):
 
 
 def _triplets_with_presence(spark: SparkSession, folder: str) -> DataFrame:
-    resolved = resolve_accounts(_accounts(spark, folder)).withColumn("known", F.lit(True))
+    resolved = _stored_accounts(spark, folder).withColumn("known", F.lit(True))
     g = G.Graph(resolved, _transfers(spark, folder))
     return G.triplets(g, ACCOUNT_ATTRS + ["known"])
 
@@ -168,7 +178,7 @@ def transfer_triplet_texts_full(spark: SparkSession, folder: str) -> DataFrame:
 
 def transfer_statements(spark: SparkSession, folder: str) -> DataFrame:
     """``<name>(<bank>-<branch>-<cif>) send <name>(…) ¥<amount> at <date>``."""
-    t = G.triplets(G.Graph(resolve_accounts(_accounts(spark, folder)), _transfers(spark, folder)), ACCOUNT_ATTRS)
+    t = G.triplets(G.Graph(_stored_accounts(spark, folder), _transfers(spark, folder)), ACCOUNT_ATTRS)
     statement = join_text(
         F.col("src_name"), "(", F.col("src_bank_code"), "-", F.col("src_branch_no"), "-", F.col("src_cif_no"),
         ") send ",
@@ -201,7 +211,7 @@ def account_activity(spark: SparkSession, folder: str) -> DataFrame:
     received = transfers.groupBy(F.col("dst").alias("id")).agg(
         F.count(F.lit(1)).alias("received_count"), F.sum("amount").alias("received_amount")
     )
-    resolved = resolve_accounts(_accounts(spark, folder))
+    resolved = _stored_accounts(spark, folder)
     out = resolved.join(sent, "id", "left").join(received, "id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
@@ -215,7 +225,7 @@ def account_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def transfers_to_unknown_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: transfers whose sender and/or receiver is not an account."""
-    ids = _accounts(spark, folder).select("id").distinct().withColumn("_k", F.lit(True))
+    ids = _stored_accounts(spark, folder).select("id").withColumn("_k", F.lit(True))
     t = (
         _transfers(spark, folder)
         .join(ids.select(F.col("id").alias("src"), F.col("_k").alias("_src_known")), "src", "left")
