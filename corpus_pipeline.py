@@ -19,9 +19,6 @@ from kestrel.llm.secret_scan import redact_secrets
 from kestrel.sources.scratch import Scratch
 from kestrel.sources.tables import read_table
 
-#: A text is in no known language if the likeliest one explains it worse than this.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def _unused(docs: DataFrame, name: str) -> str:
     """``name``, with as many underscores as it takes to clash with no column."""
@@ -36,17 +33,17 @@ def _identity() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters and those that no learned language explains.
+    """Drop texts that are in no language, and name the language of those without a label.
 
-    The model learns from the documents that carry a language label; without any
-    label nothing can be told and all documents stay.
+    The model learns from the documents that carry a label; without any, nothing
+    can be told and all documents stay.  A doubtful language is no reason to go.
     """
     model = train(training_sample(docs))
     if not model.languages:
         return docs
     found = _unused(docs, "language")
-    judged = with_language(docs, model, into=found)
-    return judged.where((F.col(found)["label"] != UNKNOWN) & (F.col(found)["score"] >= LEAST_LANGUAGE_SCORE)).drop(found)
+    judged = with_language(docs, model, into=found).where(F.col(found)["label"] != UNKNOWN)
+    return judged.withColumn("lang", F.coalesce("lang", F.col(found)["label"])).drop(found)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
