@@ -64,8 +64,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Blank out secrets inside the texts; every document stays."""
-    return redact_secrets(docs)
+    """Blank out secrets inside the texts and count their characters anew; every document stays."""
+    clean = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return clean
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.withColumn("n_chars", F.coalesce(length, F.col("n_chars")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

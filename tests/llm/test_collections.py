@@ -177,6 +177,8 @@ def test_pipeline_stages_take_effect(spark, data_root):
         seen.append({r["doc_id"]: r["text"] for r in docs.collect()})
         if name == "near_duplicates":
             assert docs.count() == len(seen[-1])
+        if name == "secrets":
+            assert docs.where("text is not null and n_chars != length(text)").isEmpty()
     assert {r["doc_id"] for r in table.collect()} | {-3, -4} == set(seen[0])
     assert -3 in seen[1] and -3 not in seen[2]
     assert "[REDACTED]" in seen[3][-4] and "abcdef" not in seen[3][-4]
