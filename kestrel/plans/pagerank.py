@@ -17,8 +17,10 @@ The three variants give different numbers on purpose:
 Execution plan.  Parallel edges are first collapsed to one weighted edge
 ``(src, dst, w = multiplicity / out(src))`` and written once as a table
 bucketed on ``src``.  Every round's rank table is written bucketed on ``id``
-with the same bucket count, so neither the join of edges with sender ranks
-nor the join of ranks with incoming sums exchanges the big sides.
+with the same bucket count.  The loop runs in a session of its own whose shuffle
+partitions equal that count, so neither the join of edges with sender ranks nor
+the join of ranks with incoming sums exchanges the big sides, whatever the
+caller's settings are.
 
 A source with more distinct targets than an average partition holds ("hot",
 e.g. a clearing account) would make one task hold a huge share of the
@@ -29,72 +31,54 @@ bound.  Incoming sums aggregate map-side before the shuffle on ``dst``.
 
 The round tables live in the session's shared checkpoint folder
 (``spark.checkpoint.dir``): the lineage and the plan stay one round long, and
-a lost executor recomputes at most one round.  Each round's one-row summary
+a lost executor recomputes at most one round.  A round's table is deleted when
+the next one is written; only the result stays.  Each round's one-row summary
 (receivers, dangling rank) is observed while its table is written.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.graph import vertex_ids
-from kestrel.session import checkpoint_root, shuffle_partitions
+from kestrel.session import shuffle_partitions
+from kestrel.sources.scratch import Scratch
 
 DAMPING = 0.85
 STEPS = 30
 TOLERANCE = 0.001
 
 
+#: Settings of the loop's session.  All layouts are fixed beforehand, so nothing is left to re-plan.
+LOOP_CONF = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+}
+
+
 @dataclass
 class WeightedGraph:
-    """Materialised inputs of the rank loop (tables in the checkpoint folder)."""
+    """Materialised inputs of the rank loop; they can serve several runs."""
 
     spark: SparkSession
+    scratch: Scratch
     partitions: int
     vertex_count: int
     edge_count: int
     normal: DataFrame
-    hot: DataFrame
+    hot: DataFrame | None
     hot_ids: list
     ranks_seed: DataFrame
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     rounds_saved: int = 0
-    _tables: list = field(default_factory=list)
-
-    def save(self, df: DataFrame, name: str, key: str | None, clustered: bool = False) -> DataFrame:
-        """Write ``df`` under the checkpoint folder, bucketed on ``key``, and read it back.
-
-        The write cuts the lineage (the plan becomes one scan) and survives
-        executor loss; bucketing keeps the hash layout on ``key``, so joins on
-        it between such tables need no exchange.  ``clustered`` says ``df`` is
-        already hash-partitioned on ``key`` (the output of a join on it), so no
-        extra shuffle is added before the write.
-        """
-        table = f"kestrel_{name}_{self.run_id}"
-        path = f"{checkpoint_root(self.spark)}/kestrel-{self.run_id}/{name}"
-        if key is None:
-            writer = df.write
-        else:
-            laid = df if clustered else df.repartition(self.partitions, key)
-            writer = laid.write.bucketBy(self.partitions, key).sortBy(key)
-        writer = writer.mode("overwrite").option("path", path)
-        writer.format("parquet").saveAsTable(table)
-        self._tables.append(table)
-        return self.spark.table(table)
-
-    def release(self, keep_last: bool = False) -> None:
-        """Forget the catalog entries of the loop's tables (the files stay in
-        the checkpoint folder, so DataFrames already built on them still read)."""
-        keep = self._tables[-1:] if keep_last else []
-        for table in self._tables:
-            if table not in keep:
-                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self._tables[:] = keep
+
+    def release(self) -> None:
+        """Delete the inputs.  Results stay; further runs need a new graph."""
+        self.scratch.drop("edges", "vertices", *(["hot_edges"] if self.hot_ids else []))
 
 
 def prepare(edges: DataFrame, partitions: int | None = None, hot_threshold: int | None = None,
@@ -109,18 +93,19 @@ def prepare(edges: DataFrame, partitions: int | None = None, hot_threshold: int
     targets than this is hot; by default the weighted edges per partition.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    cap = shuffle_partitions(spark)
-    e = edges.select("src", "dst")
-    pairs = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    loop = spark.newSession()
+    loop.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    scratch = Scratch(loop, "ranks")
+    pairs = scratch.save(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")), "pairs")
+    pair_count, edge_count = pairs.agg(F.count(F.lit(1)), F.sum("mult")).first()
+    wanted = max(spark.sparkContext.defaultParallelism, -(-pair_count // rows_per_partition))
+    p = partitions or max(1, min(shuffle_partitions(spark), wanted))
+    for name, value in {**LOOP_CONF, "spark.sql.shuffle.partitions": str(p)}.items():
+        loop.conf.set(name, value)
+
     out = pairs.groupBy("src").agg(F.sum("mult").alias("out"), F.count(F.lit(1)).alias("targets"))
-    totals = out.agg(F.sum("out").alias("edges"), F.sum("targets").alias("pairs")).first()
-    cores = max(spark.sparkContext.defaultParallelism, 1)
-    wanted = max(cores, -(-(totals["pairs"] or 0) // rows_per_partition))
-    p = partitions or max(1, min(cap, wanted))
-    g = WeightedGraph(spark, p, 0, 0, None, None, [], None)
-    out = g.save(out, "out_degrees", "src")
-    threshold = hot_threshold if hot_threshold is not None else max((totals["pairs"] or 0) // p, 1)
+    out = scratch.save_bucketed(out, "out_degrees", "src", p)
+    threshold = hot_threshold if hot_threshold is not None else max(pair_count // p, 1)
     # Fewer than p sources can each have more than pairs / p targets, so the
     # hot list is bounded by the partition count.
     hot_ids = [r["src"] for r in out.filter(F.col("targets") > F.lit(threshold)).select("src").collect()]
@@ -131,23 +116,19 @@ def prepare(edges: DataFrame, partitions: int | None = None, hot_threshold: int
     # Ordinary sources join their degree by key; hot sources (bounded by the
     # partition count) take a broadcast, so no task holds a hot source's edges.
     normal = pairs.filter(~is_hot).join(degrees.filter(~is_hot), "src").select("src", "dst", weight)
-    g.normal = g.save(normal, "edges", "src")
+    normal, hot = scratch.save_bucketed(normal, "edges", "src", p), None
     if hot_ids:
         hot = pairs.filter(is_hot).join(F.broadcast(degrees.filter(is_hot)), "src").select("src", "dst", weight)
-        g.hot = g.save(hot, "hot_edges", None)
-    g.hot_ids = hot_ids
+        hot = scratch.save(hot, "hot_edges")
 
-    senders = out.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
-    ids = vertex_ids(e)
+    ids = vertex_ids(pairs)
     if vertices is not None:
         ids = ids.union(vertices.select("id")).distinct()
-    seed = ids.join(senders, "id", "left").select(
-        "id", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling")
-    )
-    g.ranks_seed = g.save(seed, "vertices", "id")
-    g.vertex_count = g.ranks_seed.count()
-    g.edge_count = int(totals["edges"] or 0)
-    return g
+    senders = out.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
+    seed = ids.join(senders, "id", "left").select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+    seed = scratch.save_bucketed(seed, "vertices", "id", p)
+    scratch.drop("pairs", "out_degrees")
+    return WeightedGraph(spark, scratch, p, seed.count(), int(edge_count or 0), normal, hot, hot_ids, seed)
 
 
 def _incoming(g: WeightedGraph, senders: DataFrame) -> DataFrame:
@@ -160,28 +141,35 @@ def _incoming(g: WeightedGraph, senders: DataFrame) -> DataFrame:
     return msgs.groupBy(F.col("dst").alias("id")).agg(F.sum("c").alias("m"))
 
 
-def _loop(g: WeightedGraph, state: DataFrame, step, rounds: int | None, on_round=None) -> DataFrame:
+def _loop(g: WeightedGraph, state: DataFrame, step, rounds: int | None, release: bool, on_round=None) -> DataFrame:
     """Run ``step(state) -> (new_state, summary aggregates)`` for ``rounds`` rounds.
 
     Every round saves the new state as a bucketed table; the one-row summary
     is observed while that write runs (no second pass).  The loop ends early
-    when the summary's ``received`` is 0.
+    when the summary's ``received`` is 0.  ``release``: delete the graph as well.
     """
-    done = 0
+    done, last = 0, None
     while rounds is None or done < rounds:
         new_state, summary = step(state)
-        seen = Observation(f"kestrel_round_{g.run_id}_{g.rounds_saved}")
-        state = g.save(new_state.observe(seen, *summary), f"round{g.rounds_saved}", "id", clustered=True)
+        seen, name = Observation(), f"round{g.rounds_saved}"
+        state = g.scratch.save_bucketed(new_state.observe(seen, *summary), name, "id", g.partitions)
+        if last:
+            g.scratch.drop(last)
+        last = name
         g.rounds_saved += 1
-        info = seen.get
         done += 1
+        info = seen.get
         if on_round is not None:
             on_round(info)
         if info["received"] == 0:
             break
-    # The result is already bound to its files; leave no tables in the catalog.
-    g.release(keep_last=False)
-    return state
+    if last is None:
+        last = f"start{g.rounds_saved}"
+        g.rounds_saved += 1
+        g.scratch.save(state, last)
+    if release:
+        g.release()
+    return g.spark.read.schema(state.schema).parquet(f"{g.scratch.path}/{last}").select("id", "rank")
 
 
 def pagerank_steps(edges: DataFrame, steps: int = STEPS, damping: float = DAMPING,
@@ -203,7 +191,7 @@ def pagerank_steps(edges: DataFrame, steps: int = STEPS, damping: float = DAMPIN
         )
         return new, [F.count_if("active").alias("received")]
 
-    return _loop(g, state, step, steps).select("id", "rank")
+    return _loop(g, state, step, steps, release=graph is None)
 
 
 def pagerank_until(edges: DataFrame, tol: float = TOLERANCE, damping: float = DAMPING,
@@ -233,7 +221,7 @@ def pagerank_until(edges: DataFrame, tol: float = TOLERANCE, damping: float = DA
         )
         return new, [F.count_if("active").alias("received")]
 
-    return _loop(g, state, step, max_rounds).select("id", "rank")
+    return _loop(g, state, step, max_rounds, release=graph is None)
 
 
 def pagerank_redistributed(edges: DataFrame, steps: int = STEPS, damping: float = DAMPING,
@@ -241,10 +229,7 @@ def pagerank_redistributed(edges: DataFrame, steps: int = STEPS, damping: float
     """Ranks ``(id, rank)`` with dangling rank spread over all vertices each update."""
     _check_damping(damping)
     g = graph or prepare(edges)
-    n = g.vertex_count
-    if n == 0:
-        g.release()
-        return g.ranks_seed.select("id", F.lit(0.0).alias("rank"))
+    n = max(g.vertex_count, 1)
     state = g.ranks_seed.select("id", "dangling", F.lit(1.0 / n).alias("rank"))
     # Total dangling rank of the current state, a scalar carried between rounds.
     spread = [state.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0]
@@ -265,7 +250,7 @@ def pagerank_redistributed(edges: DataFrame, steps: int = STEPS, damping: float
     def carry(info):
         spread[0] = info["dangling_rank"] or 0.0
 
-    return _loop(g, state, step, steps, on_round=carry).select("id", "rank")
+    return _loop(g, state, step, steps, release=graph is None, on_round=carry)
 
 
 def _check_damping(d: float) -> None:

@@ -36,7 +36,7 @@ class RankRun:
 def rank_edges(edges: DataFrame, method: str = "steps", steps: int = PR.STEPS,
                threshold: float = PR.TOLERANCE, damping: float = PR.DAMPING,
                partitions: int | None = None) -> tuple[DataFrame, PR.WeightedGraph]:
-    """Rank an edge table ``(src, dst)`` with the chosen recurrence."""
+    """Rank an edge table ``(src, dst)`` with the chosen recurrence; the graph is returned for its counts."""
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; expected one of {METHODS}")
     g = PR.prepare(edges, partitions=partitions)
@@ -46,6 +46,7 @@ def rank_edges(edges: DataFrame, method: str = "steps", steps: int = PR.STEPS,
         ranks = PR.pagerank_until(edges, tol=threshold, damping=damping, graph=g)
     else:
         ranks = PR.pagerank_redistributed(edges, steps=steps, damping=damping, graph=g)
+    g.release()
     return ranks, g
 
 
@@ -118,7 +119,9 @@ def top_ranked_users(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Threshold ranks of the named-user subgraph; the ``k`` best with username and name."""
     g = named_users_graph(spark, folder)
     edges = g.edges.select("src", "dst")
-    ranks = PR.pagerank_until(edges, graph=PR.prepare(edges, vertices=g.vertices))
+    graph = PR.prepare(edges, vertices=g.vertices)
+    ranks = PR.pagerank_until(edges, graph=graph)
+    graph.release()
     top = PR.top_ranked(ranks, k)
     return top.join(g.vertices, "id").select(
         "id", "rank", F.col("attrs")[0].alias("username"), F.col("attrs")[1].alias("name")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,6 +129,35 @@ def test_rank_edge_file_job(spark, scratch):
         rank_edge_file(spark, path, method="random-walk")
 
 
+@pytest.mark.parametrize("buckets", [2, 7])
+def test_rounds_exchange_only_messages(spark, buckets):
+    """With any bucket count, neither ranks nor edges are shuffled again in a round."""
+    e = spark.createDataFrame(REPEATED, "src long, dst long")
+    g = PR.prepare(e, partitions=buckets)
+    ranks = g.ranks_seed.select("id", F.lit(1.0).alias("value"))
+    one_round = ranks.join(PR._incoming(g, ranks.withColumnRenamed("id", "src")), "id", "left")
+    plan = one_round._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan) == [str(buckets)]
+
+
+def test_only_the_result_stays_on_disk(spark, scratch):
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(scratch)
+    try:
+        ranks = PR.pagerank_steps(spark.createDataFrame(CYCLE, "src long, dst long"), steps=3)
+        kept = [name for folder, names, _ in os.walk(scratch) for name in names if os.path.basename(folder).startswith("ranks-")]
+        assert kept == ["round2"] and ranks.count() == 3
+        assert PR.pagerank_steps(spark.createDataFrame(CYCLE, "src long, dst long"), steps=0).count() == 3
+    finally:
+        spark.sparkContext.setCheckpointDir(os.path.dirname(before.removeprefix("file:")))
+
+
+def test_no_edges_give_no_ranks(spark):
+    none = spark.createDataFrame([], "src long, dst long")
+    for rank in (PR.pagerank_steps, PR.pagerank_until, PR.pagerank_redistributed):
+        assert rank(none).collect() == []
+
+
 def test_parameters_are_checked(spark):
     e = spark.createDataFrame(CYCLE, "src long, dst long")
     with pytest.raises(ValueError):
