@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.sources.scratch import Scratch
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -129,8 +131,12 @@ def dangling_vertices(edges: DataFrame) -> DataFrame:
 
 
 def transition_weights(edges: DataFrame) -> DataFrame:
-    """Each edge row weighted ``1 / out_degree(src)``; parallel edges count apart."""
-    deg = out_degrees(edges).withColumnRenamed("id", "src")
+    """Each edge row weighted ``1 / out_degree(src)``; parallel edges count apart.
+
+    The degrees are stored first, so that the join can split the edges of a
+    source with very many of them.
+    """
+    deg = Scratch(edges.sparkSession, "degrees").save(out_degrees(edges).withColumnRenamed("id", "src"), "out")
     return edges.join(deg, "src").select(
         *edges.columns, (F.lit(1.0) / F.col("out_degree")).alias("weight")
     )
