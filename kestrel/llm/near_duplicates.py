@@ -6,7 +6,8 @@ similarity of at least 0.75; a group is a connected component of links.
 1. Every document gets the minima of many universal hash functions over its
    shingles.  Documents with equal sets form a class and go on as one.
 2. Classes that agree on all minima of a band meet in a bucket.  Each is compared
-   with one member of its bucket, on the signatures only and with a wide margin.
+   with one member of its bucket, on the signatures only and with a wide margin;
+   those that fail are compared again in buckets of two bands, then three, and so on.
    What hangs together that way is a cluster that may hold links.
 3. Clusters are cut into blocks, and each pair of blocks is checked on the full
    sets.  Of the links found, those are kept that connect something new.
@@ -18,6 +19,7 @@ With 32 bands of 4 minima, a pair at 0.75 shares no band in 5 of a million cases
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -167,25 +169,57 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     ).withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.col("component_id").isNull()))
 
 
-def _candidate_clusters(classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(node, component)`` of classes that hang together by buckets and similar signatures."""
+def _narrower(members: DataFrame) -> DataFrame:
+    """Each of ``members`` in every bucket that asks for one more band than its own; ``shared`` has a bit per band."""
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda b: F.xxhash64(b, F.slice("minima", b * BAND_ROWS + 1, BAND_ROWS)),
+        lambda b: F.struct(
+            F.call_function("shiftleft", F.lit(1).cast("long"), b).alias("bit"),
+            F.xxhash64(b, F.slice("minima", b * BAND_ROWS + 1, BAND_ROWS)).alias("hash"),
+        ),
     )
-    buckets = classes.select(F.col("set_key").alias("u"), F.explode(bands).alias("bucket"))
+    more = F.col("more")
+    return members.select("u", "bucket", "shared", F.explode(bands).alias("more")).where(
+        F.col("shared").bitwiseAND(more.bit) == 0
+    ).select("u", F.col("bucket").bitwiseXOR(more.hash).alias("bucket"), F.col("shared").bitwiseOR(more.bit).alias("shared"))
+
+
+def _candidate_clusters(classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(node, component)`` of classes that hang together by buckets and similar signatures.
+
+    Two members that belong together may both be strangers to the centre of their
+    bucket.  Those that fail against it therefore meet again in narrower buckets,
+    one for each further band, until no two are left in any.  That ends: members
+    with enough bands in common agree on more than ``CHANCE_AGREEMENT``.
+    """
+    minima_of = classes.select("set_key", "minima")
+    whole = F.lit(0).cast("long")
+    buckets = _narrower(minima_of.select(F.col("set_key").alias("u"), "minima", whole.alias("bucket"), whole.alias("shared")))
     # A different member for each bucket, so that no class depends on a single comparison.
     centre = F.min(F.struct(F.xxhash64("u", "bucket"), F.col("u").alias("v"))).alias("centre")
-    centres = scratch.save(
-        buckets.groupBy("bucket").agg(centre, F.count("*").alias("n")).where("n > 1").select("bucket", "centre.v"), "centres"
-    )
-    met = scratch.save(buckets.join(centres, "bucket").where("u != v").select("u", "v").distinct(), "met")
-    minima_of = classes.select("set_key", "minima")
-    one = met.join(minima_of.toDF("u", "minima_u"), "u").join(minima_of.toDF("v", "minima_v"), "v")
     equal = F.size(F.filter(F.zip_with("minima_u", "minima_v", lambda a, b: a == b), lambda same: same))
-    alike = one.where(equal >= CHANCE_AGREEMENT * BANDS * BAND_ROWS).select("u", "v")
-    clusters = components(alike, scratch, "clusters")
-    scratch.drop("centres", "met")
+    alike, step = [], 0
+    while True:
+        centres = scratch.save(
+            buckets.groupBy("bucket").agg(centre, F.count("*").alias("n")).where("n > 1").select("bucket", "centre.v", "n"),
+            f"centres-{step}",
+        )
+        if step and centres.isEmpty():
+            break
+        met = scratch.save(buckets.join(centres, "bucket").where("u != v"), f"met-{step}")
+        one = met.select("u", "v").distinct().join(minima_of.toDF("u", "minima_u"), "u").join(minima_of.toDF("v", "minima_v"), "v")
+        judged = scratch.save(
+            one.select("u", "v", (equal >= CHANCE_AGREEMENT * BANDS * BAND_ROWS).alias("alike")), f"judged-{step}"
+        )
+        alike.append(judged.where("alike").select("u", "v"))
+        # In a bucket of two, the one that failed has nobody left to meet.
+        failed = met.where("n > 2").join(judged.where("not alike"), ["u", "v"]).select("u", "bucket", "shared")
+        again = failed.join(minima_of.withColumnRenamed("set_key", "u"), "u")
+        buckets = scratch.save(_narrower(again).distinct(), f"buckets-{step}")
+        scratch.drop(f"centres-{step}", f"met-{step}", *([f"buckets-{step - 1}"] if step else []))
+        step += 1
+    clusters = components(reduce(DataFrame.union, alike), scratch, "clusters")
+    scratch.drop(f"centres-{step}", f"buckets-{step - 1}", *(f"judged-{i}" for i in range(step)))
     return clusters
 
 

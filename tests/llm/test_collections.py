@@ -14,7 +14,7 @@ from kestrel.llm.components import components
 from kestrel.llm.decontamination import benchmark_matches
 from kestrel.llm.language_model_scores import target_scores
 from kestrel.llm.mixing import source_targets, with_copies
-from kestrel.llm.near_duplicates import near_duplicate_groups
+from kestrel.llm.near_duplicates import BAND_ROWS, BANDS, _candidate_clusters, near_duplicate_groups
 from kestrel.llm.vector_search import SortedLists, best_of_block, top_inner_products
 from kestrel.sources.scratch import Scratch
 
@@ -71,6 +71,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_members_meet_although_all_their_buckets_have_strangers_as_centres(spark):
+    # Signatures as of two short texts around a passage, and of long texts that hold it and agree on one band each.
+    draw = np.random.default_rng(4)
+    signatures = draw.integers(-2**31, 2**31, (2 + 12 * 300, BANDS, BAND_ROWS))
+    signatures[1, :12] = signatures[0, :12]
+    signatures[np.arange(2, len(signatures)), np.arange(len(signatures) - 2) % 12] = np.tile(signatures[0, :12], (300, 1))
+    rows = [(i.to_bytes(2), s) for i, s in enumerate(signatures.reshape(len(signatures), -1).tolist())]
+    classes = spark.createDataFrame(rows, "set_key binary, minima array<int>")
+    clusters = {bytes(r["node"]): r["component"] for r in _candidate_clusters(classes, Scratch(spark, "test")).collect()}
+    assert set(clusters) == {rows[0][0], rows[1][0]} and len(set(map(bytes, clusters.values()))) == 1
+
+
 def test_near_duplicates_without_a_key(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(None, text), (4, text), (None, "a b"), (4, text), (7, text)], "doc_id long, text string")
