@@ -28,24 +28,63 @@ PHRASES = (
     ("cc by nc", "cc-by-nc"),
 )
 
-#: Wording of common licence notices.
+_AS_IS = "[[as is]] [[“as is”]]"
+_BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met [[1]] redistributions of source code must retain the above copyright notice this list of "
+    "conditions and the following disclaimer [[2]] redistributions in binary form must reproduce the above copyright notice "
+    "this list of conditions and the following disclaimer in the documentation and or other materials provided with the "
+    "distribution "
+)
+_BSD_ADVERTISING = (
+    "[[3]] all advertising materials mentioning features or use of this software must display the following acknowledgement "
+    "this product includes software developed by <<16>> "
+)
+_BSD_NAMES = (
+    "[[3]] [[4]] neither the name of <<12>> nor the names of [[its]] [[their]] contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission "
+)
+_BSD_DISCLAIMER = (
+    f"this software is provided by <<12>> {_AS_IS} and any express or implied warranties including but not limited to the "
+    "implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <<12>> be "
+    "liable for any direct indirect incidental special exemplary or consequential damages including but not limited to "
+    "procurement of substitute goods or services loss of use data or profits or business interruption however caused and on "
+    "any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any "
+    "way out of the use of this software even if advised of the possibility of such damage"
+)
+
+#: Wording of common licences, in full, and of notices that are complete in themselves.
 TEMPLATES = (
     ("mit", "released under the [[terms of the]] mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-            "associated documentation files [[the software]] to deal in the software without restriction"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+            "documentation files [[the software]] [[the “software”]] to deal in the software without restriction including "
+            "without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the "
+            "software and to permit persons to whom the software is furnished to do so subject to the following conditions "
+            "the above copyright notice and this permission notice [[including the next paragraph]] shall be included in all "
+            f"copies or substantial portions of the software the software is provided {_AS_IS} without warranty of any kind "
+            "express or implied including but not limited to the warranties of merchantability fitness for a particular "
+            "purpose and noninfringement in no event shall <<12>> be liable for any claim damages or other liability whether "
+            "in an action of contract tort or otherwise arising from out of or in connection with the software or the use or "
+            "other dealings in the software"),
     ("apache-2", "licensed under the apache license version 2 [[0]]"),
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at "
                  "[[http]] [[https]] www apache org licenses license 2 0"),
     ("gpl-3", "[[this work is]] licensed under the gnu general public license [[gpl]] version 3"),
     ("gpl", "is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that "
-            "the following conditions are met"),
+    ("bsd", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    ("bsd", _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER),
+    ("bsd", _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER),
     ("cc-by-nc", "licensed under [[a]] [[the]] [[creative commons]] cc by nc [[4 0]] [[3 0]]"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial <<4>> license"),
     ("cc-by", "licensed under a creative commons attribution [[4 0]] [[3 0]] international license"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike [[4 0]] [[3 0]] <<2>> license"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
-            "granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("isc", "permission to use copy modify [[and]] [[or]] distribute this software for any purpose with or without fee is "
+            "hereby granted provided that the above copyright notice and this permission notice appear in all copies the "
+            f"software is provided {_AS_IS} and <<12>> [[disclaims]] [[disclaim]] all warranties with regard to this software "
+            "including all implied warranties of merchantability and fitness in no event shall <<12>> be liable for any "
+            "special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or "
+            "profits whether in an action of contract negligence or other tortious action arising out of or in connection "
+            "with the use or performance of this software"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("proprietary", "copyright [[c]] <<8>> all rights reserved"),
 )

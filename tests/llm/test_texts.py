@@ -103,6 +103,18 @@ def test_license_templates_and_phrases(spark):
     assert got[0]["phrases"] == [] and got[0]["notices"][0]["end"] == 8 and got[4]["n_words"] == 0
 
 
+def test_a_changed_clause_takes_the_label_of_a_whole_license_away(spark):
+    whole = [(label, re.sub(r"<<\d+>>", "the authors", re.sub(r"\[\[.*?\]\]", "", t)))
+             for label, t in license_scan.TEMPLATES if "in no event" in t]
+    assert [label for label, _ in whole] == ["mit", "bsd", "bsd", "bsd", "isc"]
+    texts = [t for _, t in whole]
+    texts += [re.sub("(the|this) software is provided", r"the software shall be used for good not evil \g<0>", t) for t in texts]
+    texts += [t.replace("in no event", "in any event") for t in texts[:5]] + [t[:len(t) // 2] for t in texts[:5]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [r["license"]["labels"] for r in license_scan.with_licenses(docs).orderBy("doc_id").collect()]
+    assert got == [[label] for label, _ in whole] + [[]] * 15
+
+
 def test_language_gradients_and_accuracy():
     draw = np.random.default_rng(0)
     model = language_id.train([("ab", "x"), ("cd", "y"), ("ef", "z")], steps=0)
