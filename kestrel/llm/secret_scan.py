@@ -8,9 +8,11 @@ through a battery of tests in the smallest encoding that holds their letters:
 * runs: do letters of its upper and lower half alternate as chance has them?
 * serial correlation: does a letter tell anything about the next?
 
-A string that fails any test is not random.  For the others, the number of
-equal letter pairs gives the probability that ordinary writing of that length
-looks as even.  Many long words are tested in a corpus, so this probability is
+A string that fails any test is not random.  The others are weighed against a
+model of ordinary writing, which knows how often letters follow each other and
+how seldom writing changes between digits, signs, lower and upper case.  How much
+likelier the string is as a random one bounds the probability that writing looks
+as random.  Many long words are tested in a corpus, so this probability is
 held to the Benjamini-Hochberg bound on false discoveries over all documents,
 separately for each length class: short strings carry little evidence and must
 not ride on the discoveries among long ones.
@@ -21,7 +23,6 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,8 +52,42 @@ ALPHABETS = (
     UPPER + LOWER + DIGITS + "+/",
     UPPER + LOWER + DIGITS + "-_",
 )
-#: How often two letters of ordinary writing are equal, and how much more often than in even use of its alphabet.
-COINCIDENCE, UNEVENNESS = 0.065, 1.73
+#: Half bits that a letter costs after another in writing: a row of a to z for each letter before it.
+#: Counted in English, German, French and Spanish text; three in ten letters follow
+#: regardless of the one before, as where words are joined.
+LETTER_COSTS = """
+    ad799hee8hi9c8bff8796ekhgh afbc4efdaah7fb5fgbccagigag 9gce8hg36kfbfb8ghbc9bhliji 9fcc3hge7kkcgb6ghcbc9hlhhh
+    8eaa8eed8hi9c6bde679aejdgb 8ba97bcb8ed9da7ce8999cfeec 5bcd4fdb9gfbe8befbaa9ehfge 7bae4hdb8jebdb8cdaa9bcfhie
+    9d8c4ddeagjbb77eeaa7celhkh 5cbb5ccbaddbcaaccabaacdcdc adbc2edc9eecdabcebabbedeee 6fcc5ffe5ik6eb9ggcabbhjidi
+    9ece3hge4kkdebabhcccbhlhjh 8c996h8d9gfabb9dda95adlihf acbb9cee8gicc4bdf87a7gghjh 4gdd75gebkjafb6dh9cachlhfh
+    becd9fedbggcebcefbcb2fgfgf 6bac4hcc9hebcaadf899bdjife 9d6c6hdc9ejbcbaddaa57gligh 6dce4hf87kgcebaeg7babejif9
+    9dbd4dedakhac5bcf9a9cfl8kg 7fcd4ffd4ggceb9ffccccfhfgf 9dbc8ed46eebda7ddbbbbeeeee 5d8c6edc9eebca98c9b8bcedee
+    8c8b7edc9eeac978db88bdceee 8b9b5dcc9cbbbaadcaba6dfedd
+""".split()
+#: Bits for the kind of the next character (lower case, upper case, digit, sign) after each kind.
+KIND_COSTS = ((0.42, 3.5, 4.5, 3.5), (1.2, 1.2, 5, 4), (5, 5, 0.3, 3), (0.7, 2.5, 2.5, 5.3))
+#: Bits for a character of each kind where no letter of the same word stands before it.
+PLAIN_COSTS = (math.log2(26), math.log2(26), math.log2(10), 2)
+
+
+def _writing_costs() -> np.ndarray:
+    """Bits of each ASCII character (column) after each other one (row) in ordinary writing."""
+    costs = np.zeros((128, 128))
+    kinds = (LOWER, UPPER, DIGITS, "+/_-")
+    for i, before in enumerate(kinds):
+        for j, after in enumerate(kinds):
+            for a in before:
+                for b in after:
+                    # An upper-case letter after a lower-case one begins a word.
+                    same_word = i < 2 and j <= i
+                    letter = int(LETTER_COSTS[ord(a.lower()) - 97][ord(b.lower()) - 97], 36) / 2 if same_word else PLAIN_COSTS[j]
+                    costs[ord(a), ord(b)] = KIND_COSTS[i][j] + letter
+    return costs
+
+
+WRITING_COSTS = _writing_costs()
+#: Bits for the first character: one of all that a string may hold.
+FIRST_COST = 6
 #: A string counts as not random if the battery gives less than this.
 BATTERY_LEVEL = 0.001
 FALSE_DISCOVERIES = 0.01
@@ -90,24 +125,25 @@ def battery(values: np.ndarray, letters: int) -> float:
 def evidence(candidate: str) -> int:
     """Steps of evidence that ``candidate`` is random and not writing; 0 for none.
 
-    The step is ``STEPS`` times the negative decimal logarithm of a bound on the
-    probability that ordinary writing has so few equal letter pairs.  Numbers
-    count as writing.
+    The step is ``STEPS`` times the decimal logarithm of how much likelier the
+    candidate is as random letters of its alphabet than as ordinary writing.  Writing
+    reaches a ratio of r with a probability of at most 1 / r.  Numbers count as writing.
     """
     used = set(candidate)
     alphabet = next((a for a in ALPHABETS if used <= set(a)), None)
     if alphabet is None or used <= set(DIGITS):
         return 0
-    n, pairs = len(candidate), sum(c * (c - 1) // 2 for c in Counter(candidate).values())
-    expected = n * (n - 1) / 2 * max(COINCIDENCE, UNEVENNESS / len(alphabet))
-    if pairs >= expected:
+    codes = np.frombuffer(candidate.encode("ascii"), np.uint8)
+    as_writing = FIRST_COST + float(WRITING_COSTS[codes[:-1], codes[1:]].sum())
+    as_random = len(candidate) * math.log2(len(alphabet)) + math.log2(len(ALPHABETS))
+    step = int((as_writing - as_random) * math.log10(2) * STEPS)
+    if step <= 0:
         return 0
     value_of = np.zeros(128, np.int64)
     value_of[[ord(c) for c in alphabet]] = range(len(alphabet))
-    if battery(value_of[np.frombuffer(candidate.encode("ascii"), np.uint8)], len(alphabet)) < BATTERY_LEVEL:
+    if battery(value_of[codes], len(alphabet)) < BATTERY_LEVEL:
         return 0
-    log_p = pairs - expected - (pairs * math.log(pairs / expected) if pairs else 0)
-    return min(LAST_STEP, int(-log_p / math.log(10) * STEPS))
+    return min(LAST_STEP, step)
 
 
 def length_class(candidate: str) -> int:

@@ -71,6 +71,26 @@ def test_random_strings_are_found_among_ordinary_words(spark):
     assert secret_scan.with_secret_spans(docs.limit(0)).count() == 0
 
 
+def test_rare_short_keys_are_found_among_many_long_words(spark):
+    draw = random.Random(6)
+    # Made-up keys of 20 to 32 characters, each kind under 1 % of the long strings.
+    lower, upper, digits = secret_scan.LOWER, secret_scan.UPPER, secret_scan.DIGITS
+    kinds = [(20, lower + upper + digits), (22, lower + upper + digits), (26, lower + digits), (32, upper + "234567"), (32, digits + "ABCDEF")]
+    keys = ["".join(draw.choices(letters, k=n)) for n, letters in kinds for _ in range(20)]
+    words = """account between customer delivery every folder great history invoice journey kitchen language morning number
+        order people quality report server through update village window year zebra gesellschaft fahrt bonjour""".split()
+    plain = set()
+    while len(plain) < 15000:
+        some = draw.choices(words, k=draw.randint(3, 5))
+        plain.add(draw.choice(["_".join(some), "-".join(some), "/".join(some), "".join(w.title() for w in some), "".join(some) + "2024"]))
+    texts = keys + sorted(w for w in plain if len(w) >= 20)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"] for r in secret_scan.with_secret_spans(docs).where("size(spans) > 0").collect()}
+    for kind in range(len(kinds)):
+        assert len(found & set(range(20 * kind, 20 * kind + 20))) >= 18, kinds[kind]
+    assert len(found - set(range(len(keys)))) <= 2
+
+
 def test_url_rules_then_vocabulary(spark):
     cases = {  # made-up addresses
         "http://WWW.Example.com/en/1?x": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
