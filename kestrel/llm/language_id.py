@@ -23,8 +23,10 @@ HIDDEN = 8
 PIECE = 64
 #: Training texts of each language (about), and characters read of each from a place of its own.
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 300, 256
-#: Languages are learned in order of frequency, up to this many.
-MOST_LANGUAGES = 200
+#: Training texts of all languages together (about): with very many languages each gets fewer.
+ALL_TEXTS = 100_000
+#: Pieces times languages that are labelled at once.
+AT_ONCE = 32_768
 #: Small samples are repeated until the network has taken enough steps.
 STEPS, BATCH, LEARNING_RATE = 300, 128, 0.01
 UNKNOWN = "und"
@@ -127,20 +129,32 @@ class LanguageModel:
         return states, odds.reshape(*rows.shape, -1)
 
 
-def pieces_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all texts as columns of ``PIECE`` rows, the text of each column, and how many of its bytes are real."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    counts = -(-sizes // PIECE)
-    _, offsets, data = texts.buffers()
-    start = np.frombuffer(offsets, np.int64)[texts.offset] if len(texts) else 0
-    out = np.zeros(counts.sum() * PIECE, np.uint8)
-    if len(out):
-        shift = np.concatenate([[0], np.cumsum(counts * PIECE - sizes)[:-1]])
-        out[np.arange(sizes.sum()) + np.repeat(shift, sizes)] = np.frombuffer(data, np.uint8)[start:start + sizes.sum()]
-    owner = np.repeat(np.arange(len(sizes)), counts)
-    nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.ascontiguousarray(out.reshape(-1, PIECE).T), owner, np.minimum(sizes[owner] - nth * PIECE, PIECE)
+class Pieces:
+    """All texts cut into pieces of ``PIECE`` bytes; their bytes are laid out only when asked for."""
+
+    def __init__(self, texts: pa.Array):
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        _, offsets, data = texts.buffers()
+        self.data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(1, np.uint8)
+        ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+        sizes = np.diff(ends)
+        counts = -(-sizes // PIECE)
+        #: The text of each piece.
+        self.owner = np.repeat(np.arange(len(sizes)), counts)
+        nth = np.arange(len(self.owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.starts = ends[self.owner] + nth * PIECE
+        #: Bytes of each piece; the rest of its column is padding.
+        self.real = np.minimum(sizes[self.owner] - nth * PIECE, PIECE)
+
+    def __len__(self) -> int:
+        return len(self.owner)
+
+    def rows(self, chosen: slice | np.ndarray) -> np.ndarray:
+        """The chosen pieces as columns of ``PIECE`` bytes, padded with zeros."""
+        place = np.arange(PIECE)[:, None]
+        found = self.data[np.minimum(self.starts[chosen] + place, len(self.data) - 1)]
+        found[place >= self.real[chosen]] = 0
+        return found
 
 
 def train(samples: list[tuple[str, str]], steps: int = STEPS, seed: int = 7) -> LanguageModel:
@@ -148,13 +162,14 @@ def train(samples: list[tuple[str, str]], steps: int = STEPS, seed: int = 7) ->
     random = np.random.default_rng(seed)
     languages = sorted({language for _, language in samples})
     model = LanguageModel(languages, Direction(random), Direction(random), np.zeros((2 * HIDDEN + 1, len(languages)), np.float32))
-    rows, owner, real = pieces_of(pa.array([text for text, _ in samples], pa.string()))
-    truth = np.array([languages.index(language) for _, language in samples], np.int64)[owner]
+    pieces = Pieces(pa.array([text for text, _ in samples], pa.string()))
+    place = {language: i for i, language in enumerate(languages)}
+    truth = np.array([place[language] for _, language in samples], np.int64)[pieces.owner]
     parameters = model.parameters()
     means, squares = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
-    for step in range(1, steps + 1) if len(owner) else ():
-        batch = random.integers(0, len(owner), BATCH)
-        for p, slope, mean, square in zip(parameters, _slopes(model, rows[:, batch], truth[batch], real[batch]), means, squares):
+    for step in range(1, steps + 1) if len(pieces) else ():
+        batch = random.integers(0, len(pieces), BATCH)
+        for p, slope, mean, square in zip(parameters, _slopes(model, pieces.rows(batch), truth[batch], pieces.real[batch]), means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
             p -= LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -174,31 +189,37 @@ def _slopes(model: LanguageModel, rows: np.ndarray, truth: np.ndarray, real: np.
     return [*ahead, *behind, of_output]
 
 
-def predict(model: LanguageModel, texts: pa.Array, at_once: int = 4096) -> np.ndarray:
-    """Probability of each language for each text, pooled over all its bytes."""
-    rows, owner, real = pieces_of(texts)
+def predict(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """Probability of each language for each text, pooled over all its bytes.
+
+    Working memory depends on ``AT_ONCE`` alone, however long a text is.
+    """
+    pieces = Pieces(texts)
     pooled = np.zeros((len(texts), len(model.languages)))
-    for start in range(0, len(owner), at_once):
+    at_once = max(1, AT_ONCE // max(8, len(model.languages)))
+    for start in range(0, len(pieces), at_once):
         part = slice(start, start + at_once)
-        _, odds = model.label(rows[:, part])
-        odds *= (np.arange(PIECE)[:, None] < real[part])[..., None]
-        sums = odds.sum(axis=0)
-        for i in range(len(model.languages)):
-            pooled[:, i] += np.bincount(owner[part], sums[:, i], len(texts))
+        _, odds = model.label(pieces.rows(part))
+        odds *= (np.arange(PIECE)[:, None] < pieces.real[part])[..., None]
+        sums, owner = odds.sum(axis=0), pieces.owner[part]
+        texts_here, first = np.unique(owner, return_index=True)
+        pooled[texts_here] += np.add.reduceat(sums.astype(np.float64), first, axis=0)
     return pooled / np.maximum(pooled.sum(axis=1, keepdims=True), 1e-9)
 
 
 def training_sample(docs: DataFrame, language: str = "lang", text: str = "text", key: str = "doc_id",
                     texts: int = SAMPLE_TEXTS) -> list[tuple[str, str]]:
-    """About ``texts`` labelled texts of each language, chosen by a hash of their key.
+    """About ``texts`` labelled texts of every language that occurs, chosen by a hash of their key.
 
-    Null labels and texts are left out.  Each text gives a stretch that starts
+    With so many languages that this would exceed ``ALL_TEXTS``, each gets an equal
+    part of those, and always a few.  Null labels and texts are left out.  Each text gives a stretch that starts
     anywhere in it, not always its beginning.
     """
     rows = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    counts = rows.groupBy(F.col(language).cast("string").alias("language")).count().orderBy(F.desc("count"), "language").limit(MOST_LANGUAGES).collect()
+    counts = rows.groupBy(F.col(language).cast("string").alias("language")).count().collect()
     if not counts:
         return []
+    texts = min(texts, max(ALL_TEXTS // len(counts), 10))
     share = F.create_map(*(x for r in counts for x in (F.lit(r["language"]), F.lit(texts / r["count"]))))
     chance = F.pmod(F.xxhash64(F.col(key), F.lit("chosen")), F.lit(1 << 30)) / float(1 << 30)
     start = F.pmod(F.xxhash64(F.col(key), F.lit("start")), F.greatest(F.length(text) - SAMPLE_CHARACTERS, F.lit(1)))
@@ -208,6 +229,11 @@ def training_sample(docs: DataFrame, language: str = "lang", text: str = "text",
     return sorted((r["text"], r["language"]) for r in chosen.collect())
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text can be in a language at all; false for null."""
+    return F.coalesce(text.cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:
     """``docs`` with a struct ``into``: the ``label`` of the likeliest language and its ``score`` from 0 to 1.
 
@@ -227,5 +253,5 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", int
         return docs.withColumn(into, unknown)
     named: Column = text_udf(name, PREDICTION)(F.col(text).cast("string"))
     return docs.withColumn(into, named).withColumn(
-        into, F.when(F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)), F.col(into)).otherwise(unknown)
+        into, F.when(has_letters(F.col(text)), F.col(into)).otherwise(unknown)
     )

@@ -132,6 +132,9 @@ def test_top_vectors_equal_brute_force(spark):
         best = sorted((i for i in range(150) if i != q), key=lambda i: (-scores[i], i))[:9]
         want += [(q, rank + 1, i, int(scores[i])) for rank, i in enumerate(best)]
     assert got == want
+    found = top_inner_products(table, table["vec_id"] % 20 == 0, k=9)
+    assert found.count() == len(want)
+    assert sorted(tuple(r) for r in found.select("vec_id", "score").collect()) == sorted(w[2:] for w in want)
     assert top_inner_products(table.limit(0), table["vec_id"] % 20 == 0).count() == 0
 
 
@@ -139,8 +142,20 @@ def test_reading_stops_early_for_clear_winners():
     draw = np.random.default_rng(4)
     many = draw.normal(size=(4000, 4))
     many[:5] = 50
-    places, scores = best_of_block(np.ones((1, 4)), np.array([-1]), SortedLists(many), np.arange(4000), 5)[0]
-    assert places.tolist() == [0, 1, 2, 3, 4] and scores.tolist() == [200.0] * 5
+    places, scores, read = best_of_block(np.ones((1, 4)), np.array([-1]), SortedLists(many), np.arange(4000), 5)[0]
+    assert places.tolist() == [0, 1, 2, 3, 4] and scores.tolist() == [200.0] * 5 and read < 4
+
+
+def test_most_queries_stop_before_the_last_list(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.01/embeddings.parquet").where("embedding is not null").orderBy("vec_id").collect()
+    vectors, ids = np.floor(64 * np.array([r["embedding"] for r in rows], float)), np.array([r["vec_id"] for r in rows])
+    asking = ids % 20 == 0
+    found = best_of_block(vectors[asking], ids[asking], SortedLists(vectors), ids)
+    assert np.mean([read < vectors.shape[1] for *_, read in found]) > 0.5
+    for (places, scores, _), query, own in zip(found, vectors[asking], ids[asking]):
+        exact = vectors @ query
+        best = sorted((i for i in range(len(ids)) if ids[i] != own), key=lambda i: (-exact[i], ids[i]))[:20]
+        assert places.tolist() == best and scores.tolist() == exact[best].tolist()
 
 
 def test_targets_fill_up_and_copies_meet_them(spark):
@@ -173,6 +188,13 @@ def test_scores_tell_unseen_good_documents_from_bad(spark, data_root):
     assert {tuple(r) for r in target_scores(odd, odd.limit(0).select("doc_id")).collect()} == {(1, 0, 0.0), (None, 3, 0.0), (2, 0, 0.0)}
 
 
+def test_the_language_stage_runs_its_network_once(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    staged = corpus_pipeline.keep_known_languages(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_pipeline_stages_take_effect(spark, data_root):
     folder = f"{data_root}/sf0.001"
     table = spark.read.parquet(f"{folder}/documents.parquet")

@@ -169,6 +169,24 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert language_id.training_sample(unlabelled) == []
 
 
+def test_pieces_cover_every_byte_of_long_and_empty_texts():
+    texts = [None, "", "é" * 100, "x" * 64, "y" * 65, "z" * 5000]
+    for chosen in (texts, texts[2:], [None], []):
+        pieces = language_id.Pieces(pa.array(chosen, pa.string()))
+        rows = pieces.rows(slice(None))
+        for i, text in enumerate(chosen):
+            mine = np.flatnonzero(pieces.owner == i)
+            assert b"".join(rows[:pieces.real[p], p].tobytes() for p in mine) == (text or "").encode()
+            assert all(not rows[pieces.real[p]:, p].any() for p in mine)
+
+
+def test_every_language_is_learned_however_many_there_are(spark):
+    docs = spark.range(2100).selectExpr("id doc_id", "concat('text ', id) text", "concat('l', id % 260) lang")
+    sample = language_id.training_sample(docs)
+    assert {language for _, language in sample} == {f"l{i}" for i in range(260)}
+    assert len(language_id.train(sample, steps=1).languages) == 260
+
+
 def test_jobs_give_digests(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
