@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.decontamination import benchmark_matches, is_contaminated
-from kestrel.llm.language_id import UNKNOWN, train, training_sample, with_language
+from kestrel.llm.language_id import has_letters, train, training_sample, with_language
 from kestrel.llm.mixing import take_copies, with_copies
 from kestrel.llm.near_duplicates import near_duplicate_groups
 from kestrel.llm.secret_scan import redact_secrets
@@ -35,14 +35,15 @@ def _identity() -> Column:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that are in no language, and name the language of those without a label.
 
-    The model learns from the documents that carry a label; without any, nothing
+    Texts without a letter go before the network reads anything: a filter on what it
+    says would make Spark run it once for the filter and again for the label.  The model learns from the documents that carry a label; without any, nothing
     can be told and all documents stay.  A doubtful language is no reason to go.
     """
     model = train(training_sample(docs))
     if not model.languages:
         return docs
     found = _unused(docs, "language")
-    judged = with_language(docs, model, into=found).where(F.col(found)["label"] != UNKNOWN)
+    judged = with_language(docs.where(has_letters(F.col("text"))), model, into=found)
     return judged.withColumn("lang", F.coalesce("lang", F.col(found)["label"])).drop(found)
 
 
