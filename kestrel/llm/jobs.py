@@ -16,6 +16,7 @@ from kestrel.llm.license_scan import with_licenses
 from kestrel.llm.mixing import with_copies
 from kestrel.llm.near_duplicates import near_duplicate_groups
 from kestrel.llm.secret_scan import KINDS, with_secret_spans
+from kestrel.llm.sharding import even_tree, shard_of, with_new_region, with_slots
 from kestrel.llm.token_counts import read_model, with_token_counts
 from kestrel.llm.url_filter import Rule, with_url_verdicts
 from kestrel.llm.vector_search import top_inner_products
@@ -24,6 +25,9 @@ from kestrel.sources.tables import read_table
 #: Documents with more tokens do not fit the training context.
 CONTEXT_TOKENS = 4096
 
+#: Regions, racks in each and shards in each rack.
+SHARD_LEVELS = (2, 3, 4)
+
 PAGE_RULES = (
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),
@@ -138,3 +142,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return with_language(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("language.label").alias("lang_pred"), "language.score"
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, its slot there, and where it would be with one shard more."""
+    tree = even_tree(*SHARD_LEVELS)
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), shard_of(F.col("doc_id"), tree).alias("shard"),
+        shard_of(F.col("doc_id"), with_new_region(tree)).alias("grown_shard"),
+    )
+    return with_slots(docs).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
