@@ -244,3 +244,11 @@ SELECT c.customer_id,
 FROM (SELECT DISTINCT customer_id FROM typed) c LEFT JOIN q USING (customer_id)
 GROUP BY c.customer_id
 """
+
+OPTION_SWITCHES_AT_PURCHASE_SQL = _TRAIN + """
+, quoted AS (SELECT * FROM typed WHERE record_type = '0' QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY line_no DESC) = 1),
+bought AS (SELECT * FROM typed WHERE record_type = '1' QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY line_no) = 1)
+SELECT o.option, o.quoted_value, o.bought_value, count(*) AS customers
+FROM (SELECT unnest([""" + ", ".join(f"{{'option': '{o}', 'quoted_value': q.{o}, 'bought_value': b.{o}}}" for o in "abcdefg") + """]) AS o
+  FROM quoted q JOIN bought b USING (customer_id)) GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
+from kestrel.operators.neighbours import recommendations, triangle_counts
 from kestrel.sources.edgelists import parse_edge_lines, parse_user_lines, user_attributes
 from kestrel.sources.tables import read_table
 
@@ -96,3 +97,13 @@ def follow_reciprocal_pairs(spark: SparkSession, folder: str) -> DataFrame:
     back = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     both = e.join(back, ["src", "dst"], "left_semi").filter(F.col("src") < F.col("dst"))
     return both.select(F.col("src").alias("user_a"), F.col("dst").alias("user_b"))
+
+
+def follow_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user the triangles of users who are all connected, and how tightly the user's neighbours are knit."""
+    return triangle_counts(follow_edges(spark, folder))
+
+
+def follow_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Whom to follow: per user the ten users most often followed by those the user follows."""
+    return recommendations(follow_edges(spark, folder))

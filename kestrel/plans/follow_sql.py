@@ -63,3 +63,21 @@ SELECT DISTINCT f.src AS user_a, f.dst AS user_b
 FROM follows f JOIN follows g ON g.src = f.dst AND g.dst = f.src
 WHERE f.src < f.dst
 """
+
+FOLLOW_TRIANGLE_COUNTS_SQL = """
+WITH e AS (SELECT src a, dst b FROM follows WHERE src <> dst UNION SELECT dst, src FROM follows WHERE src <> dst),
+ids AS (SELECT src id FROM follows UNION SELECT dst FROM follows),
+n AS (SELECT a id, count(*) n FROM e GROUP BY a),
+t AS (SELECT x.a id, count(*) // 2 t FROM e x JOIN e y ON x.b = y.a JOIN e z ON y.b = z.a AND z.b = x.a GROUP BY x.a)
+SELECT ids.id, coalesce(n, 0) neighbour_count, coalesce(t, 0)::BIGINT triangle_count,
+  CASE WHEN n >= 2 THEN coalesce(t, 0) / (n * (n - 1) / 2) END clustering
+FROM ids LEFT JOIN n ON ids.id = n.id LEFT JOIN t ON ids.id = t.id
+"""
+
+FOLLOW_RECOMMENDATIONS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+c AS (SELECT x.src id, y.dst w, count(*) n FROM e x JOIN e y ON x.dst = y.src WHERE x.src <> y.dst GROUP BY ALL)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY n DESC, w)::INT "position", w suggested_id, n common_count
+FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.src = c.id AND e.dst = c.w)
+QUALIFY "position" <= 10
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.quote import OPTION_FIELDS, is_purchase, is_quote
 from kestrel.operators.customer import with_codes
 from kestrel.operators.walks import step_gaps
 from kestrel.plans import features as feat
@@ -132,3 +133,14 @@ def customer_step_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per training customer: count, total and largest same-day gap between consecutive quotes."""
     h = with_codes(_train(spark, folder))
     return step_gaps(h.select("customer_id", "line_no", "shopping_pt", "record_type", "day", "minute_of_day"))
+
+
+def option_switches_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Per option, customers by the value last quoted and the value bought."""
+    options = F.struct(*OPTION_FIELDS)
+    quoted = F.max_by(options, F.when(is_quote(), F.col("line_no"))).alias("quoted")
+    bought = F.min_by(options, F.when(is_purchase(), F.col("line_no"))).alias("bought")
+    both = _train(spark, folder).groupBy("customer_id").agg(quoted, bought).where("quoted is not null and bought is not null")
+    pairs = F.array(*(F.struct(F.lit(o).alias("option"), F.col(f"quoted.{o}").alias("quoted_value"), F.col(f"bought.{o}").alias("bought_value"))
+                      for o in OPTION_FIELDS))
+    return both.select(F.inline(pairs)).groupBy("option", "quoted_value", "bought_value").agg(F.count("*").alias("customers"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import sketches
 from kestrel.operators import text as T
+from kestrel.sources.scratch import Scratch
 from kestrel.sources.tables import read_table
 
 #: Letters whose line counts the corpus report gives.
@@ -66,3 +67,21 @@ def approx_top_words(spark: SparkSession, folder: str, report_share: float = 0.0
     total = T.total_tokens(lines).first()["total_tokens"] or 0
     hits = sketches.heavy_hitters(T.token_rows(lines), "word", total, report_share, floor_share)
     return hits.select(F.col("item").alias("word"), "est_count")
+
+
+def document_keywords(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` words that characterise each document best: frequent in it, rare in the rest of the corpus.
+
+    A word's score is its count in the document times the logarithm of all documents over
+    those that hold it; words in every document score 0 and are left out.  Counts are stored
+    before they are joined, so a word that nearly every document holds is spread over tasks.
+    """
+    lines, scratch = _lines(spark, folder), Scratch(spark, "keywords")
+    documents = lines.select(F.count_distinct("doc_id")).first()[0]
+    words = lines.select("doc_id", F.explode(F.split("line", " ")).alias("word")).where("word != ''")
+    counts = scratch.save(words.groupBy("doc_id", "word").agg(F.count("*").alias("times")), "counts")
+    holding = scratch.save(counts.groupBy("word").agg(F.count("*").alias("holding")), "holding")
+    score = F.round(F.col("times") * F.ln(F.lit(documents) / F.col("holding")), 6).alias("score")
+    order = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    scored = counts.join(holding, "word").select("doc_id", "word", score).where("score > 0")
+    return scored.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).select("doc_id", "position", "word", "score")

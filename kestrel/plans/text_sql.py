@@ -32,3 +32,11 @@ SELECT count(*) FILTER (WHERE contains(line, 'a')) AS lines_with_a,
        count(*) FILTER (WHERE contains(line, 'b')) AS lines_with_b
 FROM doc_lines
 """
+
+DOCUMENT_KEYWORDS_SQL = """
+WITH w AS (SELECT doc_id, word, count(*) t FROM (SELECT doc_id, unnest(string_split(line, ' ')) word FROM doc_lines) WHERE word <> '' GROUP BY ALL),
+d AS (SELECT word, count(*) d FROM w GROUP BY word),
+s AS (SELECT doc_id, word, round(t * ln((SELECT count(DISTINCT doc_id) FROM doc_lines) / d), 6) score FROM w JOIN d USING (word))
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word)::INT "position", word, score FROM s WHERE score > 0
+QUALIFY "position" <= 5
+"""

@@ -51,6 +51,14 @@ def _transfers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "transfers")
 
 
+def _with_banks(spark: SparkSession, folder: str, *roles: str) -> DataFrame:
+    """Transfers with the bank of their ``src``, ``dst`` or both, null for unknown accounts."""
+    banks, rows = _stored_accounts(spark, folder).select("id", "bank_code"), _transfers(spark, folder)
+    for role in roles:
+        rows = rows.join(banks.toDF(role, f"{role}_bank_code"), role, "left")
+    return rows
+
+
 def transfer_graph(spark: SparkSession, folder: str) -> G.Graph:
     """Vertices: every account plus every transfer endpoint; edges: all transfers."""
     return G.build_graph(resolve_accounts(_accounts(spark, folder)), _transfers(spark, folder))
@@ -132,19 +140,13 @@ def transfer_triplets(spark: SparkSession, folder: str) -> DataFrame:
 
 def transfers_same_bank_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Edge attribute from endpoint attributes: both accounts at the same bank."""
-    accounts = _accounts(spark, folder)
-    t = _transfers(spark, folder).join(bank_of(accounts, "src"), "src", "left").join(
-        bank_of(accounts, "dst"), "dst", "left"
-    )
+    t = _with_banks(spark, folder, "src", "dst")
     return t.select("src", "dst", "amount", (F.col("src_bank_code") == F.col("dst_bank_code")).alias("same_bank"))
 
 
 def transfer_triplet_texts_short(spark: SparkSession, folder: str) -> DataFrame:
     """``<src bank> is the (<date>,<amount>,<memo>) of <dst bank>``."""
-    accounts = _accounts(spark, folder)
-    t = _transfers(spark, folder).join(bank_of(accounts, "src"), "src", "left").join(
-        bank_of(accounts, "dst"), "dst", "left"
-    )
+    t = _with_banks(spark, folder, "src", "dst")
     fact = F.concat(
         text_or_null("src_bank_code"), F.lit(" is the "),
         tuple_text("transfer_date", "amount", "memo"),
@@ -193,10 +195,7 @@ def transfer_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 def bank_to_bank_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Transfer count and total amount per (sending bank, receiving bank)."""
-    accounts = _accounts(spark, folder)
-    t = _transfers(spark, folder).join(bank_of(accounts, "src"), "src", "left").join(
-        bank_of(accounts, "dst"), "dst", "left"
-    )
+    t = _with_banks(spark, folder, "src", "dst")
     return t.groupBy("src_bank_code", "dst_bank_code").agg(
         F.count(F.lit(1)).alias("transfer_count"), F.sum("amount").alias("total_amount")
     )
@@ -263,7 +262,7 @@ def approx_distinct_counterparties(spark: SparkSession, folder: str) -> DataFram
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per sending bank: amount count and approximate median and 90th percentile."""
-    t = _transfers(spark, folder).join(bank_of(_accounts(spark, folder), "src"), "src", "left")
+    t = _with_banks(spark, folder, "src")
     out = sketches.approx_quantiles(
         t.select(F.col("src_bank_code").alias("bank_code"), "amount"), "bank_code", "amount",
         {"p50": 0.5, "p90": 0.9},

@@ -33,10 +33,11 @@ def test_busy_sender_is_split(spark, small_skew_limits, scratch):
         F.lit("2026-01-02").cast("timestamp").alias("booked_at"),
     )
     transfers.write.parquet(f"{scratch}/transfers.parquet")
-    joined = transfer_jobs.transfer_triplets(small_skew_limits, scratch)
-    assert joined.count() == 80_000
-    joined.collect()
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    for job in (transfer_jobs.transfer_triplets, transfer_jobs.transfers_same_bank_flag, transfer_jobs.transfer_triplet_texts_short,
+                transfer_jobs.bank_to_bank_flows, transfer_jobs.approx_amount_quantiles):
+        joined = job(small_skew_limits, scratch)
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString(), job.__name__
 
 
 def test_busy_source_is_split(small_skew_limits, scratch):

@@ -10,6 +10,8 @@ from compare import assert_same_rows, duckdb_rows
 from kestrel.plans import features_sql as FS
 from kestrel.plans import follow_jobs as FJ
 from kestrel.plans import follow_sql as FQ
+from kestrel.plans import ledger_reports as LJ
+from kestrel.plans import ledger_reports_sql as LQ
 from kestrel.plans import quote_jobs as QJ
 from kestrel.plans import rank_jobs as RJ
 from kestrel.plans import rank_sql as RQ
@@ -63,6 +65,12 @@ BATCH = [
     (XJ.daily_transfer_totals, XQ.DAILY_TRANSFER_TOTALS_SQL),
     (XJ.transfers_validated, XQ.TRANSFERS_VALIDATED_SQL),
     (XJ.bank_net_flows, XQ.BANK_NET_FLOWS_SQL),
+    (LJ.transfer_circulation_groups, LQ.TRANSFER_CIRCULATION_GROUPS_SQL),
+    (LJ.account_holding_times, LQ.ACCOUNT_HOLDING_TIMES_SQL),
+    (LJ.account_daily_balances, LQ.ACCOUNT_DAILY_BALANCES_SQL),
+    (LJ.account_conflicts, LQ.ACCOUNT_CONFLICTS_SQL),
+    (FJ.follow_triangle_counts, FQ.FOLLOW_TRIANGLE_COUNTS_SQL),
+    (FJ.follow_recommendations, FQ.FOLLOW_RECOMMENDATIONS_SQL),
     (FJ.follow_reciprocal_pairs, FQ.FOLLOW_RECIPROCAL_PAIRS_SQL),
     (FJ.user_attribute_lists, FQ.USER_ATTRIBUTE_LISTS_SQL),
     (FJ.follow_graph_with_attributes, FQ.FOLLOW_GRAPH_WITH_ATTRIBUTES_SQL),
@@ -73,6 +81,8 @@ BATCH = [
     (FJ.follow_incoming_weight, FQ.FOLLOW_INCOMING_WEIGHT_SQL),
     (FJ.link_edges_parsed, FQ.LINK_EDGES_PARSED_SQL),
     (FJ.link_adjacency_lists, FQ.LINK_ADJACENCY_LISTS_SQL),
+    (QJ.option_switches_at_purchase, FS.OPTION_SWITCHES_AT_PURCHASE_SQL),
+    (TJ.document_keywords, TQ.DOCUMENT_KEYWORDS_SQL),
     (TJ.line_tokens, TQ.LINE_TOKENS_SQL),
     (TJ.word_counts, TQ.WORD_COUNT_FILE_SQL),
     (TJ.word_count_lines, TQ.WORD_COUNT_LINES_SQL),
