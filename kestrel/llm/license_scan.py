@@ -53,6 +53,9 @@ _BSD_DISCLAIMER = (
     "way out of the use of this software even if advised of the possibility of such damage"
 )
 
+#: Label of texts that reserve all rights.  Many licences open that way and then grant some, so any other label replaces it.
+RESERVED = "proprietary"
+
 #: Wording of common licences, in full, and of notices that are complete in themselves.
 TEMPLATES = (
     ("mit", "released under the [[terms of the]] mit license"),
@@ -71,6 +74,8 @@ TEMPLATES = (
                  "[[http]] [[https]] www apache org licenses license 2 0"),
     ("gpl-3", "[[this work is]] licensed under the gnu general public license [[gpl]] version 3"),
     ("gpl", "is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("agpl", "is free software you can redistribute it and or modify it under the terms of the gnu affero general public license"),
     ("bsd", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("bsd", _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER),
     ("bsd", _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER),
@@ -86,7 +91,7 @@ TEMPLATES = (
             "profits whether in an action of contract negligence or other tortious action arising out of or in connection "
             "with the use or performance of this software"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("proprietary", "copyright [[c]] <<8>> all rights reserved"),
+    (RESERVED, "copyright [[c]] <<8>> all rights reserved"),
 )
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -191,6 +196,12 @@ def _coverage(spans: list[tuple[int, int]]) -> int:
     return covered
 
 
+def _labels(places: list[tuple[int, int, str]]) -> list[str]:
+    """Distinct labels in order."""
+    labels = {label for *_, label in places}
+    return sorted(labels - {RESERVED} or labels)
+
+
 def with_licenses(docs: DataFrame, text: str = "text", into: str = "license",
                   phrases: tuple[tuple[str, str], ...] = PHRASES,
                   templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
@@ -220,7 +231,7 @@ def with_licenses(docs: DataFrame, text: str = "text", into: str = "license",
         place = lambda found: [{"label": label, "start": a, "end": b} for a, b, label in sorted(found)]
         return pa.array([
             {
-                "n_words": n, "labels": sorted({x[2] for x in a + b}),
+                "n_words": n, "labels": _labels(a + b),
                 "score": _coverage([x[:2] for x in a + b]) / n if n else 0.0,
                 "phrases": place(a), "notices": place(b),
             }

@@ -123,6 +123,17 @@ def test_license_templates_and_phrases(spark):
     assert got[0]["phrases"] == [] and got[0]["notices"][0]["end"] == 8 and got[4]["n_words"] == 0
 
 
+def test_granted_rights_outweigh_reserved_ones(spark):
+    opening = "Copyright (c) 2020 A. Nobody. All rights reserved. "
+    bsd = next(t for label, t in license_scan.TEMPLATES if label == "bsd")
+    grants = [re.sub(r"<<\d+>>", "the authors", re.sub(r"\[\[.*?\]\]", "", bsd)), *(
+        f"This is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} General Public License."
+        for kind in ("Lesser", "Affero"))]
+    docs = spark.createDataFrame([(i, opening + g) for i, g in enumerate(grants)], "doc_id int, text string")
+    got = [r["license"]["labels"] for r in license_scan.with_licenses(docs).orderBy("doc_id").collect()]
+    assert got == [["bsd"], ["lgpl"], ["agpl"]]
+
+
 def test_a_changed_clause_takes_the_label_of_a_whole_license_away(spark):
     whole = [(label, re.sub(r"<<\d+>>", "the authors", re.sub(r"\[\[.*?\]\]", "", t)))
              for label, t in license_scan.TEMPLATES if "in no event" in t]
