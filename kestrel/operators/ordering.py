@@ -42,6 +42,21 @@ def position_in_group(df: DataFrame, key: str, line: str = "line_no", name: str
     return out.select(*df.columns, (F.col("_before") + F.col("_inside")).alias(name))
 
 
+def neighbours_in_group(df: DataFrame, key: str, columns: list[str], line: str = "line_no",
+                        bucket_lines: int = BUCKET_LINES) -> DataFrame:
+    """Every two neighbours among a key's rows in ``line`` order, as structs ``earlier`` and ``later`` of ``columns``.
+
+    Neighbours in one bucket of lines meet in a window.  Those on both sides of a bucket's
+    edge come from a table with each bucket's first and last row.  A null key is a group.
+    """
+    rows = df.select(F.col(key).alias("_key"), F.floor(F.col(line) / F.lit(bucket_lines)).alias("_bucket"),
+                     F.col(line).alias("_line"), F.struct(*columns).alias("later"))
+    inside = rows.withColumn("earlier", F.lag("later").over(Window.partitionBy("_key", "_bucket").orderBy("_line")))
+    ends = rows.groupBy("_key", "_bucket").agg(F.max_by("later", "_line").alias("_last"), F.min_by("later", "_line").alias("later"))
+    across = ends.withColumn("earlier", F.lag("_last").over(Window.partitionBy("_key").orderBy("_bucket")))
+    return inside.select("earlier", "later").union(across.select("earlier", "later")).where("earlier is not null")
+
+
 def in_order(df: DataFrame, scratch: Scratch, name: str, *order: Column | str) -> DataFrame:
     """``df`` sorted as a whole and stored as table ``name``, with columns ``PLACE`` and ``PART``.
 

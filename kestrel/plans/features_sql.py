@@ -252,3 +252,38 @@ SELECT o.option, o.quoted_value, o.bought_value, count(*) AS customers
 FROM (SELECT unnest([""" + ", ".join(f"{{'option': '{o}', 'quoted_value': q.{o}, 'bought_value': b.{o}}}" for o in "abcdefg") + """]) AS o
   FROM quoted q JOIN bought b USING (customer_id)) GROUP BY ALL
 """
+
+OPTION_PRICE_EFFECTS_SQL = _TRAIN + """
+, pairs AS (
+  SELECT {earlier}, {later}
+  FROM valid WHERE record_type = '0' WINDOW w AS (PARTITION BY customer_id ORDER BY line_no)
+  QUALIFY row_number() OVER w > 1
+),
+changes AS (
+  SELECT list_filter([{options}], lambda o: o.from_value IS DISTINCT FROM o.to_value) AS changed,
+         CAST(new_cost AS BIGINT) - CAST(old_cost AS BIGINT) AS change
+  FROM pairs WHERE {same}
+)
+SELECT changed[1].option AS option, changed[1].from_value AS from_value, changed[1].to_value AS to_value,
+       count(*) AS changes, avg(change) AS mean_change
+FROM changes WHERE len(changed) = 1 GROUP BY ALL
+""".format(
+    earlier=", ".join(f"lag({c}) OVER w AS old_{c}" for c in ("cost", *_ATTRS, *"abcdefg")),
+    later=", ".join(f"{c} AS new_{c}" for c in ("cost", *_ATTRS, *"abcdefg")),
+    options=", ".join(f"{{'option': '{o}', 'from_value': old_{o}, 'to_value': new_{o}}}" for o in "abcdefg"),
+    same=" AND ".join(f"old_{c} IS NOT DISTINCT FROM new_{c}" for c in _ATTRS),
+)
+
+_LAST_QUOTES = "SELECT * FROM typed WHERE record_type = '0' QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY line_no DESC) = 1"
+
+QUOTE_LOG_DRIFT_SQL = f"""
+WITH train AS ({_TRAIN} {_LAST_QUOTES}), test AS ({_TEST} {_LAST_QUOTES}),
+sizes AS (SELECT (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test)
+""" + " UNION ALL ".join(f"""
+SELECT '{a}' AS attribute,
+       CASE WHEN n_train > 0 AND n_test > 0 THEN (SELECT sum(abs(coalesce(x.n, 0) / n_train - coalesce(y.n, 0) / n_test)) / 2
+         FROM (SELECT {a} AS v, count(*) AS n FROM train GROUP BY 1) x
+         FULL JOIN (SELECT {a} AS v, count(*) AS n FROM test GROUP BY 1) y ON x.v IS NOT DISTINCT FROM y.v) END AS distance,
+       CASE WHEN n_train > 0 AND n_test > 0 THEN (SELECT count(*) FROM test t
+         WHERE NOT EXISTS (SELECT 1 FROM train r WHERE r.{a} IS NOT DISTINCT FROM t.{a})) / n_test END AS unseen_share
+FROM sizes""" for a in _ATTRS)

@@ -82,6 +82,8 @@ BATCH = [
     (FJ.link_edges_parsed, FQ.LINK_EDGES_PARSED_SQL),
     (FJ.link_adjacency_lists, FQ.LINK_ADJACENCY_LISTS_SQL),
     (QJ.option_switches_at_purchase, FS.OPTION_SWITCHES_AT_PURCHASE_SQL),
+    (QJ.option_price_effects, FS.OPTION_PRICE_EFFECTS_SQL),
+    (QJ.quote_log_drift, FS.QUOTE_LOG_DRIFT_SQL),
     (TJ.document_keywords, TQ.DOCUMENT_KEYWORDS_SQL),
     (TJ.line_tokens, TQ.LINE_TOKENS_SQL),
     (TJ.word_counts, TQ.WORD_COUNT_FILE_SQL),
