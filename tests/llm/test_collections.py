@@ -8,15 +8,17 @@ from collections import Counter, defaultdict
 
 import corpus_pipeline
 import numpy as np
+import pandas as pd
 import pytest
 from kestrel.llm import jobs
 from kestrel.llm.components import components
 from kestrel.llm.decontamination import benchmark_matches
 from kestrel.llm.language_model_scores import target_scores
-from kestrel.llm.mixing import source_targets, with_copies
+from kestrel.llm.mixing import balanced_rate, source_targets, with_copies
 from kestrel.llm.near_duplicates import BAND_ROWS, BANDS, _candidate_clusters, near_duplicate_groups
 from kestrel.llm.vector_search import SortedLists, best_of_block, top_inner_products
 from kestrel.sources.scratch import Scratch
+from pyspark.sql import functions as F
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -158,8 +160,37 @@ def test_most_queries_stop_before_the_last_list(spark, data_root):
         assert places.tolist() == best and scores.tolist() == exact[best].tolist()
 
 
-def test_targets_fill_up_and_copies_meet_them(spark):
-    assert source_targets({"a": 100, "b": 10, "c": 890, None: 0}) == pytest.approx({"a": 300, "b": 30, "c": 670, None: 0})
+def _targets(sizes: dict[str | None, int], most: float = 3) -> dict[str | None, float]:
+    """Shares by weight, filling one round of full sources after another."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    left, free, targets = sum(sizes.values()), set(order), {}
+    while free:
+        unit = left / sum(weight[s] for s in free)
+        full = {s for s in free if unit * weight[s] > most * sizes[s]}
+        if not full:
+            return targets | {s: unit * weight[s] for s in free}
+        targets |= {s: most * sizes[s] for s in full}
+        left, free = left - most * sum(sizes[s] for s in full), free - full
+    return targets
+
+
+def test_targets_of_few_and_of_very_many_sources(spark):
+    draw = np.random.default_rng(9)
+    many = {f"site{i}.example": int(n) for i, n in enumerate(draw.pareto(0.8, 100_000) * 20)}
+    few = {"a": 100, "b": 10, "c": 890, None: 0}
+    assert _targets(few) == pytest.approx({"a": 300, "b": 30, "c": 670, None: 0})
+    for sizes in (few, {"a": 0, None: 0}, {"\uffff": 5, "\U00010000": 500, "a": 500}, many):
+        sources = spark.createDataFrame(pd.DataFrame({"source": list(sizes), "size": list(sizes.values())}), "source string, size long")
+        rated = source_targets(sources, Scratch(spark, "targets")).withColumn("rate", balanced_rate(F.col("size"), F.col("target"))).toPandas()
+        want = _targets(sizes)
+        assert len(rated) == len(sizes)
+        assert rated["target"].tolist() == pytest.approx([want[s] for s in rated["source"]])
+        # Before rounding, the rates meet the targets.
+        assert (rated["rate"] * rated["size"]).tolist() == pytest.approx(rated["target"].tolist(), rel=1e-9)
+
+
+def test_copies_meet_their_targets(spark):
     draw = np.random.default_rng(5)
     rows = [(i, "w " * int(draw.integers(0, 300)), ("a", "b", "c", None)[min(i % 9, 3)], "x") for i in range(900)]
     docs = spark.createDataFrame([*rows, (None, None, "a", "x")], "doc_id int, text string, source string, mix string")
