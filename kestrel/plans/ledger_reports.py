@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.circulation import circulation_groups
@@ -77,3 +77,42 @@ def account_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     differing = F.array_compact(F.array(*(F.when(differs(c), F.lit(c)) for c in ACCOUNT_ATTRS)))
     return accounts.join(ids, "id", "left_semi").groupBy("id").agg(
         F.count_distinct(F.struct(*ACCOUNT_ATTRS)).alias("version_count"), differing.alias("differing"))
+
+
+def transfers_above_history(transfers: DataFrame, times: int = 10, days: int = 90) -> DataFrame:
+    """Transfers of more than ``times`` the mean amount that their sender sent in the ``days`` before.
+
+    Only amounts above 0 count, and transfers of the same moment are not in each other's
+    history.  Each moment of a sender adds its amounts to a running sum and takes them out
+    again ``days`` later, so a history costs two rows, however long it is.  A busy sender
+    covers several sorted parts, each starting with the sums of those before it.
+    """
+    rows = transfers.where("amount > 0 and src is not null and booked_at is not null").select("src", "dst", "amount", "booked_at")
+    moments = rows.groupBy("src", "booked_at").agg(F.count("*").alias("n"), F.sum("amount").alias("total"), F.max("amount").alias("top"))
+    leaves_at = F.col("booked_at") + F.make_dt_interval(F.lit(days))
+    steps = F.array(
+        F.struct(F.col("booked_at").alias("at"), F.lit(False).alias("leaves"), F.col("n").alias("n"), F.col("total").alias("total")),
+        F.struct(leaves_at.alias("at"), F.lit(True).alias("leaves"), (-F.col("n")).alias("n"), (-F.col("total")).alias("total")))
+    # At equal times a moment comes first: what is exactly ``days`` old still counts.
+    scratch = Scratch(transfers.sparkSession, "histories")
+    events = in_order(moments.select("src", "top", F.inline(steps)), scratch, "events", "src", "at", "leaves")
+    here = Window.partitionBy("src", PART).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("src").orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    parts = events.groupBy("src", PART).agg(F.sum("n").alias("n"), F.sum("total").alias("total")).select(
+        "src", PART, *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("n", "total")))
+    sums = events.select("src", PART, "at", "leaves", "top", *(F.coalesce(F.sum(c).over(here), F.lit(0)).alias(f"{c}_here") for c in ("n", "total")))
+    history = sums.where("not leaves").join(parts, ["src", PART]).select(
+        "src", F.col("at").alias("booked_at"), "top", (F.col("n_here") + F.col("n_before")).alias("history_count"),
+        (F.col("total_here") + F.col("total_before")).alias("history"))
+
+    def is_above(amount: str) -> Column:
+        return F.col(amount).cast("decimal(19,0)") * F.col("history_count") > F.col("history").cast("decimal(19,0)") * times
+
+    unusual = history.where((F.col("history_count") > 0) & is_above("top")).drop("top")
+    return rows.join(unusual, ["src", "booked_at"]).where(is_above("amount")).select(
+        "src", "dst", "amount", "booked_at", "history_count", (F.col("history") / F.col("history_count")).alias("usual_amount"))
+
+
+def unusual_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """For fraud review: transfers of more than ten times what the sender usually sent in the 90 days before."""
+    return transfers_above_history(read_table(spark, folder, "transfers"))

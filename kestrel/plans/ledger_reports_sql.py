@@ -33,3 +33,13 @@ SELECT id, count(*) version_count, list_filter([
   CASE WHEN count(DISTINCT name) + max((name IS NULL)::INT) > 1 THEN 'name' END], lambda x: x IS NOT NULL) differing
 FROM v GROUP BY id HAVING count(*) > 1
 """
+
+UNUSUAL_TRANSFERS_SQL = """
+SELECT src, dst, amount, booked_at, history_count, total / history_count AS usual_amount
+FROM (
+  SELECT src, dst, amount, booked_at, count(*) OVER past AS history_count, sum(amount) OVER past AS total
+  FROM transfers WHERE amount > 0
+  WINDOW past AS (PARTITION BY src ORDER BY booked_at
+                  RANGE BETWEEN INTERVAL 90 DAYS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+) WHERE history_count > 0 AND amount * history_count > 10 * total
+"""

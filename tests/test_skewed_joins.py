@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from kestrel.operators import graph
 from kestrel.plans import transfer_jobs
+from kestrel.streaming.jobs import with_sender_bank
 from pyspark.sql import functions as F
 
 
@@ -40,6 +41,22 @@ def test_busy_sender_is_split(spark, small_skew_limits, scratch):
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString(), job.__name__
 
 
+def test_busy_sender_of_a_stream_is_split(spark, small_skew_limits):
+    transfers = spark.range(20_000).select(
+        F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 2000).alias("src"), F.col("id").alias("dst"),
+        F.lit(5).alias("amount"), F.lit("2026-01-02").cast("timestamp").alias("booked_at"))
+    banks = spark.range(1500).select(F.col("id").alias("src"), F.concat(F.lit("b"), F.col("id") % 7).alias("bank_code"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as for streams
+    try:
+        joined = with_sender_bank(transfers, banks)
+        tasks = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == 20_000 and max(tasks) < 5_000
+        plain = transfers.join(banks, "src", "left")
+        assert joined.select(plain.columns).exceptAll(plain).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_busy_source_is_split(small_skew_limits, scratch):
     small_skew_limits.range(0, 80_000, 1, 8).select(
         F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 2000).alias("src"), F.col("id").alias("dst"),

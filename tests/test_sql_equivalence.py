@@ -68,6 +68,7 @@ BATCH = [
     (LJ.transfer_circulation_groups, LQ.TRANSFER_CIRCULATION_GROUPS_SQL),
     (LJ.account_holding_times, LQ.ACCOUNT_HOLDING_TIMES_SQL),
     (LJ.account_daily_balances, LQ.ACCOUNT_DAILY_BALANCES_SQL),
+    (LJ.unusual_transfers, LQ.UNUSUAL_TRANSFERS_SQL),
     (LJ.account_conflicts, LQ.ACCOUNT_CONFLICTS_SQL),
     (FJ.follow_triangle_counts, FQ.FOLLOW_TRIANGLE_COUNTS_SQL),
     (FJ.follow_recommendations, FQ.FOLLOW_RECOMMENDATIONS_SQL),
