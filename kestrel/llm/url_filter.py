@@ -4,6 +4,7 @@ Rules name a host and a path prefix and settle every address they fit.  All
 other addresses are judged by their vocabulary: an Aho-Corasick automaton finds
 all listed terms in one pass, a term counts only where it stands as a word of
 its own, and one strict term or several different soft terms block the page.
+Strict terms count as listed; soft ones, which never decide alone, also in the plural.
 """
 
 from __future__ import annotations
@@ -19,8 +20,13 @@ from pyspark.sql import functions as F
 #: Terms that block an address alone, and terms that are harmless one at a time.
 STRICT_TERMS = ("casino", "escort", "hentai", "jackpot", "porn", "porno", "pornhub", "viagra", "xxx", "warez")
 SOFT_TERMS = (
-    "adult", "bet", "bonus", "cheap", "crack", "dating", "discount", "farm", "free", "hot", "keygen", "loan",
-    "pills", "poker", "replica", "sex", "slots", "spam", "torrent", "win",
+    # English
+    "adult", "bet", "betting", "bonus", "cheap", "crack", "dating", "discount", "farm", "free", "gambling", "hot", "keygen", "loan",
+    "lottery", "nude", "pharmacy", "pill", "poker", "replica", "roulette", "sex", "sexy", "slot", "spam", "torrent", "webcam", "win",
+    # German, French, Spanish
+    "billig", "gewinnspiel", "glücksspiel", "gratis", "kostenlos", "kredit", "nackt", "sportwetten", "wetten",
+    "gratuit", "loterie", "pharmacie", "rencontre", "sexe",
+    "apuesta", "barato", "desnuda", "farmacia", "lotería", "préstamo", "sexo",
 )
 SOFT_HITS = 2
 
@@ -56,11 +62,17 @@ def longest_rule(host: str, path: str, rules: dict[str, list[Rule]]) -> Rule | N
 
 
 def build_vocabulary(strict: Iterable[str], soft: Iterable[str]) -> ahocorasick.Automaton:
-    """An automaton over the lower-case terms; a term in both lists is strict."""
-    terms = {t.lower(): False for t in soft if t} | {t.lower(): True for t in strict if t}
+    """An automaton over the lower-case terms and the plurals of soft ones.
+
+    A term in both lists is strict only.  A plural counts as its singular, so both together are
+    one hit, unless it is listed itself.
+    """
+    hard = {t.lower(): (t.lower(), True) for t in strict if t}
+    single = {t.lower(): (t.lower(), False) for t in soft if t and t.lower() not in hard}
+    terms = {t + "s": found for t, found in single.items()} | single | hard
     automaton = ahocorasick.Automaton()
-    for term, is_strict in terms.items():
-        automaton.add_word(term, (term, is_strict))
+    for written, found in terms.items():
+        automaton.add_word(written, (written, *found))
     if terms:
         automaton.make_automaton()
     return automaton
@@ -70,8 +82,8 @@ def terms_in(address: str, vocabulary: ahocorasick.Automaton) -> tuple[list[str]
     """Different strict and soft terms that stand between characters other than letters and digits."""
     found: tuple[set, set] = (set(), set())
     if len(vocabulary):
-        for last, (term, is_strict) in vocabulary.iter(address):
-            first = last - len(term) + 1
+        for last, (written, term, is_strict) in vocabulary.iter(address):
+            first = last - len(written) + 1
             if not address[max(first - 1, 0):first].isalnum() and not address[last + 1:last + 2].isalnum():
                 found[not is_strict].add(term)
     return sorted(found[0]), sorted(found[1])

@@ -101,6 +101,9 @@ def test_url_rules_then_vocabulary(spark):
         "https://casinos.test/a": ("casinos.test", "/a", None, "allow"),
         "https://cheap.test/pills#top": ("cheap.test", "/pills", None, "block"),
         "https://cheap.test/cheap": ("cheap.test", "/cheap", None, "allow"),
+        "https://a.test/free-bets": ("a.test", "/free-bets", None, "block"),
+        "https://a.test/bet/bets": ("a.test", "/bet/bets", None, "allow"),
+        "https://a.test/apuestas_gratis": ("a.test", "/apuestas_gratis", None, "block"),
         "mailto:x": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
@@ -110,6 +113,17 @@ def test_url_rules_then_vocabulary(spark):
         assert (judged["host"], judged["path"], judged["rule"], judged["verdict"]) == cases[row["url"]], row["url"]
 
 
+def test_terms_found_equal_a_search_for_each():
+    draw, strict, soft = random.Random(8), ("ab", "b", "Ca"), ("a", "ab", "c", "cas", "é")
+    vocabulary = url_filter.build_vocabulary(strict, soft)
+    hard = {t.lower() for t in strict}
+    forms = {t + "s": t for t in soft if t not in hard} | {t: t for t in soft} | {t: t for t in hard}
+    for _ in range(3000):
+        address = "".join(draw.choice("aabbccsé1-/.") for _ in range(draw.randint(0, 12)))
+        found = {forms[word] for word in re.split(r"[-/.]", address) if word in forms}
+        assert url_filter.terms_in(address, vocabulary) == (sorted(found & hard), sorted(found - hard)), address
+
+
 def test_license_templates_and_phrases(spark):
     texts = [
         "Released under the terms of the MIT License.", "Released under the BSD MIT License.",
