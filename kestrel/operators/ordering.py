@@ -30,7 +30,8 @@ def position_in_group(df: DataFrame, key: str, line: str = "line_no", name: str
                       bucket_lines: int = BUCKET_LINES) -> DataFrame:
     """Add the 1-based position of each row among its key's rows in ``line`` order.
 
-    ``line`` must be unique within a key.
+    ``line`` must be unique within a key.  The counts hold a row for every key, so they
+    are merged, never broadcast.
     """
     tagged = df.withColumn("_bucket", F.floor(F.col(line) / F.lit(bucket_lines)))
     inside = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(line))
@@ -38,7 +39,7 @@ def position_in_group(df: DataFrame, key: str, line: str = "line_no", name: str
     counts = tagged.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    out = tagged.join(offsets, [key, "_bucket"])
+    out = tagged.join(offsets.hint("merge"), [key, "_bucket"])
     return out.select(*df.columns, (F.col("_before") + F.col("_inside")).alias(name))
 
 

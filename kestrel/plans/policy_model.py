@@ -9,7 +9,9 @@ the best odds, preferring the last quote on ties.
 
 All steps are aggregates and joins keyed by customer (quote positions come from
 ``position_in_group``, so a customer with a huge history is numbered in bounded
-chunks).  Purchase rows of the customers being predicted are never used as inputs.
+chunks).  Tables with a row for every customer are merged, never broadcast: Spark
+guesses their size from the compressed log, and a broadcast passes through the
+driver.  Purchase rows of the customers being predicted are never used as inputs.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.quote import OPTION_FIELDS, is_purchase, is_quote
 from kestrel.operators.customer import KEY, with_codes
 from kestrel.operators.ordering import position_in_group
+from kestrel.sources.scratch import Scratch
 
 FEATURES = ["is_last", "times", "recency", "is_cheapest"]
 
@@ -40,7 +43,7 @@ def candidates(h: DataFrame) -> DataFrame:
     per_policy = pos.groupBy(KEY, "policy").agg(
         F.count(F.lit(1)).alias("_times"), F.max("_pos").alias("_last_pos")
     )
-    c = per_policy.join(per_customer, KEY)
+    c = per_policy.join(per_customer.hint("merge"), KEY)
     return c.select(
         KEY, "policy",
         F.col("policy").eqNullSafe(F.col("_last")).alias("is_last"),
@@ -84,14 +87,17 @@ def fit(train: DataFrame, customers: DataFrame | None = None) -> PolicyModel:
     """
     labels = purchase_labels(train)
     if customers is not None:
-        labels = labels.join(customers, KEY, "left_semi")
-    cand = candidates(train).join(labels, KEY)
+        labels = labels.join(customers.hint("merge"), KEY, "left_semi")
+    cand = candidates(train).join(labels.hint("merge"), KEY)
     bought = F.col("policy").eqNullSafe(F.col("label")).cast("double").alias("bought")
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(cand.select(bought, *_features().values()))
+    scratch = Scratch(train.sparkSession, "policy-model")
+    examples = scratch.save(cand.select(bought, *_features().values()), "examples")
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
     weights = dict.fromkeys(FEATURES, 0.0)
     if not rows.isEmpty():
         fitted = LogisticRegression(labelCol="bought", maxIter=25).fit(rows)
         weights = dict(zip(FEATURES, fitted.coefficients.tolist()))
+    scratch.drop()
     valid = known_options(labels, "label", option_domain(train))
     top = valid.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "label").first()
     return PolicyModel(weights, top["label"] if top else None)
@@ -113,7 +119,7 @@ def predict(model: PolicyModel, history: DataFrame, option_values: DataFrame | N
         F.max_by("policy", F.struct("rate", "is_last", F.negative("recency"), "policy")).alias("policy")
     )
     customers = history.filter(is_quote()).select(KEY).distinct()
-    out = customers.join(best, KEY, "left")
+    out = customers.join(best.hint("merge"), KEY, "left")
     return out.select(KEY, F.coalesce("policy", F.lit(model.fallback)).alias("policy"))
 
 
@@ -142,7 +148,7 @@ def holdout_accuracy(train: DataFrame) -> DataFrame:
     labels = purchase_labels(train.filter(held))
     pred = predict(model, test_hist, option_domain(train)).withColumnRenamed("policy", "model")
     base = last_quote_baseline(test_hist).withColumnRenamed("policy", "baseline")
-    scored = labels.join(pred, KEY, "left").join(base, KEY, "left")
+    scored = labels.join(pred.hint("merge"), KEY, "left").join(base.hint("merge"), KEY, "left")
     return scored.agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg(F.col("model").eqNullSafe(F.col("label")).cast("double")).alias("model_accuracy"),

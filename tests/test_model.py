@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.plans import quote_jobs as QJ
-from kestrel.plans.policy_model import option_domain
+from kestrel.plans.policy_model import candidates, option_domain
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -30,3 +30,12 @@ def test_predictions_cover_test_customers_with_valid_codes(spark, data_root):
     for r in pred.collect():
         assert len(r["policy"]) == 7
         assert all((opt, ch) in domain for opt, ch in zip("abcdefg", r["policy"]))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_with_a_row_for_every_customer_are_not_broadcast(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    assert "BroadcastExchange" not in _plan(candidates(QJ._train(spark, folder)))
