@@ -74,10 +74,11 @@ def _features() -> dict[str, Column]:
 
 def known_options(policies: DataFrame, name: str, option_values: DataFrame) -> DataFrame:
     """Rows whose policy ``name`` has seven characters, each a value that its option takes."""
+    known = option_values.agg(F.collect_set(F.concat("option", "value")).alias("_known"))  # one row, a few characters an option
+    fits = F.length(name) == len(OPTION_FIELDS)
     for i, option in enumerate(OPTION_FIELDS):
-        values = option_values.filter(F.col("option") == option).select(F.col("value").alias("_value"))
-        policies = policies.join(F.broadcast(values), F.substring(name, i + 1, 1) == F.col("_value"), "left_semi")
-    return policies.filter(F.length(name) == len(OPTION_FIELDS))
+        fits &= F.array_contains("_known", F.concat(F.lit(option), F.substring(name, i + 1, 1)))
+    return policies.crossJoin(F.broadcast(known)).filter(fits).select(*policies.columns)
 
 
 def fit(train: DataFrame, customers: DataFrame | None = None) -> PolicyModel:

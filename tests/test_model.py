@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.plans import quote_jobs as QJ
-from kestrel.plans.policy_model import candidates, option_domain
+from kestrel.plans.policy_model import candidates, known_options, option_domain
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -39,3 +39,13 @@ def _plan(df):
 def test_tables_with_a_row_for_every_customer_are_not_broadcast(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     assert "BroadcastExchange" not in _plan(candidates(QJ._train(spark, folder)))
+    assert "HashedRelationBroadcastMode" not in _plan(QJ.purchase_policy_holdout(spark, folder))
+
+
+def test_option_values_are_broadcast_as_one_row(spark):
+    policies = spark.createDataFrame([("1234567",), ("1234568",), ("2234567",), ("123456",), ("12345677",), (None,)], "policy string")
+    values = spark.createDataFrame([(o, str(i + 1)) for i, o in enumerate("abcdefg")], "option string, value string")
+    known = known_options(policies, "policy", values)
+    assert _plan(known).count("BroadcastExchange") == 1
+    assert [tuple(r) for r in known.collect()] == [("1234567",)]
+    assert known_options(policies, "policy", values.limit(0)).count() == 0
