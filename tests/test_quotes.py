@@ -180,3 +180,11 @@ def test_step_gaps_carry_across_chunks(spark):
     # c1 quotes: 08:35, 08:38 on day 0 and 11:00, 11:04 on day 1 -> gaps 3 and 4.
     assert whole["c1"] == (2, 7, 4)
     assert whole["c2"] == (0, 0, None)
+
+
+def test_step_gaps_join_no_quotes_to_their_chunks(spark):
+    from kestrel.operators.walks import step_gaps
+
+    rows = spark.createDataFrame([("1", 1, "1", "0", "0", 5)], "customer_id string, line_no long, shopping_pt string, record_type string, day string, minute_of_day int")
+    plan = step_gaps(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1 and "BroadcastExchange" not in plan
