@@ -23,9 +23,14 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, key: str, value: str, name: str, rsd: float = 0.04) -> DataFrame:
-    """Per ``key``: estimated number of distinct ``value`` (relative std. error ``rsd``)."""
+    """Per ``key``: estimated number of distinct ``value`` (relative std. error ``rsd``).
+
+    A sketch takes about a kilobyte, whatever it has seen.  Rows are therefore ranged by
+    key and value first: a task then holds sketches of its own few keys only, and a very
+    frequent key is still shared by several tasks.
+    """
     est = F.approx_count_distinct(F.col(value), rsd=rsd)
-    return df.groupBy(key).agg(F.greatest(est, F.lit(1)).alias(name))
+    return df.select(key, value).repartitionByRange(key, value).groupBy(key).agg(F.greatest(est, F.lit(1)).alias(name))
 
 
 def approx_quantiles(df: DataFrame, key: str, value: str, probs: dict[str, float],

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 
 from compare import duckdb_rows
+from pyspark.sql import functions as F
+
+from kestrel.operators.sketches import approx_distinct
 from kestrel.plans import quote_jobs as QJ
 from kestrel.plans import text_jobs as TJ
 from kestrel.plans import transfer_jobs as XJ
@@ -65,3 +68,12 @@ def test_top_words(spark, data_root):
         if n < 0.0005 * total:
             assert w not in got
     assert all(abs(got[w] - exact[w]) <= 0.0005 * total for w in got)
+
+
+def test_distinct_sketches_are_built_from_ranged_rows(spark):
+    rows = spark.range(4000).selectExpr("if(id < 2000, -1, id div 4) as k", "id as v")
+    est = approx_distinct(rows, "k", "v", "n")
+    plan = est._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_approx_count_distinct") < plan.index("rangepartitioning(k")
+    direct = rows.groupBy("k").agg(F.approx_count_distinct("v", rsd=0.04))
+    assert sorted(map(tuple, est.collect())) == sorted(map(tuple, direct.collect()))
