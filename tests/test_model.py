@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.plans import quote_jobs as QJ
-from kestrel.plans.policy_model import candidates, known_options, option_domain
+from kestrel.plans.policy_model import candidates, holdout_accuracy, known_options, option_domain
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -36,10 +36,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_tables_with_a_row_for_every_customer_are_not_broadcast(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
-    assert "BroadcastExchange" not in _plan(candidates(QJ._train(spark, folder)))
-    assert "HashedRelationBroadcastMode" not in _plan(QJ.purchase_policy_holdout(spark, folder))
+def test_tables_with_a_row_for_every_customer_are_not_broadcast(spark):
+    options = [f"string(id % 2) as {o}" for o in "abcdefg"]
+    log = spark.range(60).selectExpr("id + 1 as line_no", "string(id div 3) as customer_id", "string(int(id % 3 = 2)) as record_type",
+                                     "'09:00' as time", "int(600 + id) as cost", *options)
+    assert "BroadcastExchange" not in _plan(candidates(log))
+    scored = holdout_accuracy(log)
+    assert "HashedRelationBroadcastMode" not in _plan(scored) and scored.first()["customers"] == 2
 
 
 def test_option_values_are_broadcast_as_one_row(spark):
