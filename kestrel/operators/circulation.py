@@ -3,9 +3,10 @@
 For every vertex two labels are found: the first vertex (in a fixed order) that leads to
 it, and the first that it leads to.  If both are the same vertex, it is in that vertex's
 group.  Vertices of one group always share both labels, so edges between different
-labels are dropped, as are settled vertices, and the rest is labelled again.  Vertices
-that nothing leads to or that lead nowhere are trimmed first, and the order prefers
-vertices with many edges both ways, which lie in the large groups: those settle at once.
+labels are dropped, as are settled vertices, and the rest is labelled again.  The order
+prefers vertices with many edges both ways, which lie in the large groups, and at first
+only the busiest hand out labels: so the large groups settle at once, and most of their
+vertices get one label instead of ever better ones.
 
 Labels travel one edge a round, so long chains are taken out before: vertices with one
 edge in and one out look ahead and back twice as far every round, until they see the
@@ -23,36 +24,48 @@ from pyspark.sql import functions as F
 from kestrel.sources.scratch import Scratch
 
 
+#: The two ways that labels travel: the label's name, the end of an edge that hands it on, and the end that gets it.
+WAYS = (("ahead", "src", "dst"), ("behind", "dst", "src"))
+
+
 def first_labels(edges: DataFrame, start: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """``(id, ahead, behind)``: the least labels of all vertices that lead to each vertex, and that it leads to.
+    """``(id, place, ahead, behind)``: the least labels of all vertices that lead to each vertex, and that it leads to.
 
     A vertex leads to itself.  ``edges`` has ``src`` and ``dst``; ``start`` has each
-    vertex's own ``label``, which ends in its ``id``.  Both ways are walked together, the
-    second along turned edges.
+    vertex's ``place`` and own ``label``, null if it only hands on those of others.  Only
+    labels that changed are handed on: when they are few, they are broadcast and no edge
+    is shuffled.
     """
-    ways = F.array(F.struct(F.lit("ahead").alias("way"), F.col("src"), F.col("dst")),
-                   F.struct(F.lit("behind").alias("way"), F.col("dst").alias("src"), F.col("src").alias("dst")))
-    steps = scratch.save(edges.select(F.inline(ways)), f"{name}-steps")
-    both = F.explode(F.array(F.lit("ahead"), F.lit("behind"))).alias("way")
-    labels, seen, step = scratch.save(start.select(both, "id", "label"), f"{name}-0"), None, 0
-    state = F.bit_xor(F.xxhash64("way", "id", "label"))
-    while (now := labels.select(state).first()[0]) != seen:
-        seen, step = now, step + 1
-        known = labels.select("way", F.col("id").alias("src"), "label")
-        handed = steps.join(known, ["way", "src"]).select("way", F.col("dst").alias("id"), "label")
-        labels = scratch.save(labels.union(handed).groupBy("way", "id").agg(F.min("label").alias("label")), f"{name}-{step}")
-        scratch.drop(f"{name}-{step - 1}")
-    return labels.groupBy("id").agg(*(F.min(F.when(F.col("way") == way, F.col("label"))).alias(way) for way in ("ahead", "behind")))
+    labels, step = start.select("id", "place", F.col("label").alias("ahead"), F.col("label").alias("behind")), 0
+    fresh = scratch.save(labels.where("ahead is not null").drop("place"), f"{name}-fresh-0")
+    while not fresh.isEmpty():
+        step += 1
+        rows = labels.select("id", "place", "ahead", "behind", F.col("ahead").alias("old_ahead"), F.col("behind").alias("old_behind"))
+        for way, giver, taker in WAYS:
+            known = fresh.where(F.col(way).isNotNull()).select(F.col("id").alias(giver), way)
+            rows = rows.unionByName(edges.join(known, giver).select(F.col(taker).alias("id"), way), allowMissingColumns=True)
+        labels = scratch.save(rows.groupBy("id").agg(*(F.min(c).alias(c) for c in rows.columns[1:])), f"{name}-{step}")
+        changed = [F.when(~F.col(way).eqNullSafe(F.col(f"old_{way}")), F.col(way)).alias(way) for way, *_ in WAYS]
+        fresh = scratch.save(labels.select("id", *changed).where("ahead is not null or behind is not null"), f"{name}-fresh-{step}")
+        scratch.drop(f"{name}-fresh-{step - 1}", *([f"{name}-{step - 1}"] if step > 1 else []))
+    return labels
+
+
+def neighbours(edges: DataFrame) -> DataFrame:
+    """Per vertex its number of edges in and out (``n``, ``m``) and the least vertex before and after it."""
+    nothing = F.lit(None)
+    ends = F.array(F.struct(F.col("dst").alias("id"), F.col("src").alias("back"), nothing.alias("ahead")),
+                   F.struct(F.col("src").alias("id"), nothing.alias("back"), F.col("dst").alias("ahead")))
+    return edges.select(F.inline(ends)).groupBy("id").agg(
+        F.count("back").alias("n"), F.count("ahead").alias("m"), F.min("back").alias("back"), F.min("ahead").alias("ahead"))
 
 
-def chain_links(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def chain_links(around: DataFrame, scratch: Scratch) -> DataFrame:
     """Vertices with one edge in and one out: ``id``, the chain's ends ``back`` and ``ahead``, ``least`` and ``ring``.
 
-    In a ring, which has no ends, ``least`` is its smallest id.
+    ``around`` comes from ``neighbours``.  In a ring, which has no ends, ``least`` is its smallest id.
     """
-    one_in = edges.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("back"), F.count("*").alias("n")).where("n = 1")
-    one_out = edges.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("ahead"), F.count("*").alias("m")).where("m = 1")
-    links = scratch.save(one_in.join(one_out, "id").select("id", "back", "ahead", F.col("id").alias("least")), "links-0")
+    links = scratch.save(around.where("n = 1 and m = 1").select("id", "back", "ahead", F.col("id").alias("least")), "links-0")
     state = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id", "back", "ahead")).alias("hash"))
     seen, step, now = None, 0, links.select(state.alias("s")).first()["s"]
     while now != seen and step <= math.log2(max(now["n"], 1)) + 1:
@@ -77,25 +90,29 @@ def circulation_groups(edges: DataFrame) -> DataFrame:
     scratch = Scratch(edges.sparkSession, "circulation")
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).where("id is not null").distinct()
     once = scratch.save(edges.where("src != dst").select("src", "dst").distinct(), "edges")
-    links = chain_links(once, scratch)
+    around = scratch.save(neighbours(once), "around")
+    links = chain_links(around, scratch)
     joined = links.where("not ring and back != ahead").select(F.col("back").alias("src"), F.col("ahead").alias("dst"))
     kept = once.join(links.select(F.col("id").alias("src")), "src", "left_anti").join(
         links.select(F.col("id").alias("dst")), "dst", "left_anti").select("src", "dst")
-    left = scratch.save(kept.union(joined).distinct(), "edges-0")
+    left = scratch.save(kept.union(joined.distinct()), "edges-0")
+    # Row numbers in sorted order: as plain numbers, labels are compared and shuffled at little cost.
+    busy = around.join(links.select("id"), "id", "left_anti").select("id", F.least("n", "m").alias("busy"))
+    places = scratch.save(busy.orderBy(F.desc("busy"), "id").withColumn("place", F.monotonically_increasing_id()), "places")
+    most = places.agg(F.max("busy")).first()[0]
+    start = places.select("id", "place", F.when(F.col("busy") * 2 >= most, F.col("place")).alias("label"))
     settled, step = [links.where("ring").select("id", F.col("least").alias("root"))], 0
     while not left.isEmpty():
         step += 1
-        sources, targets = left.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("n")), left.groupBy(
-            F.col("dst").alias("id")).agg(F.count("*").alias("m"))
-        inner = scratch.save(sources.join(targets, "id").select(
-            "id", F.struct((-F.least("n", "m")).alias("rank"), "id").alias("label")), f"inner-{step}")
-        trimmed = scratch.save(left.join(inner.select(F.col("id").alias("src")), "src", "left_semi").join(
-            inner.select(F.col("id").alias("dst")), "dst", "left_semi").select("src", "dst"), f"trimmed-{step}")
-        both = scratch.save(first_labels(trimmed, inner, scratch, f"walk-{step}"), f"labels-{step}")
-        settled.append(both.where("ahead = behind").select("id", F.col("ahead.id").alias("root")))
-        open_ = both.where("ahead != behind").select("id", F.struct("ahead", "behind").alias("labels"))
-        left = scratch.save(trimmed.join(open_.toDF("src", "a"), "src").join(open_.toDF("dst", "b"), "dst").where(
-            "a = b").select("src", "dst"), f"edges-{step}")
+        both = first_labels(left, start, scratch, f"walk-{step}")
+        roots = both.where("place = ahead and place = behind").select(F.col("id").alias("root"), "ahead")
+        settled.append(both.where("ahead = behind").join(roots, "ahead").select("id", "root"))
+        open_ = scratch.save(both.where("not coalesce(ahead = behind, false)").select(
+            "id", "place", F.struct("ahead", "behind").alias("labels")), f"open-{step}")
+        found = open_.select("id", "labels")
+        left = scratch.save(left.join(found.toDF("src", "a"), "src").join(found.toDF("dst", "b"), "dst").where(
+            "a <=> b").select("src", "dst"), f"edges-{step}")
+        start = open_.select("id", "place", F.col("place").alias("label"))
     members = settled[0]
     for more in settled[1:]:
         members = members.union(more)

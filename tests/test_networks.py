@@ -55,6 +55,28 @@ def test_long_chains_and_rings_end_in_few_rounds(spark, monkeypatch):
     assert len(saved) < 30
 
 
+def test_rounds_that_change_few_labels_shuffle_no_edges(spark, monkeypatch):
+    plans, save = {}, Scratch.save
+
+    def keep_plan(self, df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return save(self, df, name)
+
+    monkeypatch.setattr(circulation.Scratch, "save", keep_plan)
+    size, layers = 4000, 8
+    core = [(i, (i * k + k // 2) % size) for i in range(size) for k in (1, 7, 11, 13, 17)] + [(i, (i + 1) % size) for i in range(size)]
+    tail = [(size + 2 * i + a, size + 2 * i + 2 + b) for i in range(layers) for a in (0, 1) for b in (0, 1)]
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12000b")
+    try:
+        found = _found(spark, core + tail + [(0, size), (1, size + 1)])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert all(found[i] == ((0, size) if i < size else (i, 1)) for i in range(size + 2 * layers + 2))
+    rounds = [plans[f"walk-1-{i}"] for i in range(1, 100) if f"walk-1-{i}" in plans]
+    assert "SortMergeJoin" in rounds[1] and "SortMergeJoin" not in rounds[-1]
+
+
 def test_a_hub_does_not_square_its_neighbours(spark):
     wheel = [(0, i) for i in range(1, 2001)] + [(i, i % 2000 + 1) for i in range(1, 2001)]
     rows = {r["id"]: tuple(r)[1:] for r in triangle_counts(spark.createDataFrame(wheel, "src long, dst long")).collect()}
