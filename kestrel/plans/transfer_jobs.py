@@ -113,8 +113,12 @@ def transfer_out_degrees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transfer_edges_partitioned(spark: SparkSession, folder: str, partitions: int = 4) -> DataFrame:
-    """Transfers laid out on the source/destination bucket grid, rows unchanged."""
-    return G.partition_edges(_transfers(spark, folder), "EdgePartition2D", partitions)
+    """Transfers laid out on the source/destination bucket grid, rows unchanged.
+
+    Each task sorts its rows by memo before they move: like texts side by side compress
+    better, which counts as few tasks read all transfers.
+    """
+    return G.partition_edges(_transfers(spark, folder).sortWithinPartitions("memo"), "EdgePartition2D", partitions)
 
 
 def transfer_summary(spark: SparkSession, folder: str) -> DataFrame:

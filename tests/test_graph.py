@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph as G
+from kestrel.plans.transfer_jobs import transfer_edges_partitioned
 from kestrel.sources.edgelists import parse_edge_lines, parse_user_lines, user_attributes
 from kestrel.sources.ledger import resolve_accounts, value_date
 
@@ -76,6 +77,18 @@ def test_partition_edges_keeps_rows_and_colocates(spark, strategy):
         G.partition_edges(e, "Spiral", 4)
 
 
+def test_partitioned_transfers_move_with_like_memos_side_by_side(spark, tmp_path):
+    # Made-up transfers whose memos take turns.
+    spark.range(0, 600, 1, 1).selectExpr(
+        "'2026-01-01' transfer_date", "id % 37 src", "id % 41 dst", "id amount", "concat('memo ', id % 5) memo",
+        "timestamp_ntz'2026-01-01 00:00:00' booked_at").write.parquet(f"{tmp_path}/transfers.parquet")
+    laid = transfer_edges_partitioned(spark, str(tmp_path)).select("amount", "memo", F.spark_partition_id().alias("p")).collect()
+    assert sorted(r["amount"] for r in laid) == list(range(600))
+    for p in range(4):
+        memos = [r["memo"] for r in laid if r["p"] == p]
+        assert memos and memos == sorted(memos)
+
+
 def test_resolve_accounts_takes_smallest_row(spark):
     # Made-up account rows: a re-registration, a padded bank code and a null branch.
     rows = [
